@@ -24,6 +24,9 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
+        seq = value.tolist() if hasattr(value, "tolist") else value
+        return tuple(_norm(v) for v in seq)
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -38,16 +41,30 @@ def _norm(value):
     return value
 
 
+def _missing_to_none(v):
+    if isinstance(v, (list, tuple, dict)) or hasattr(v, "tolist"):
+        return v
+    return None if pd.isna(v) else v
+
+
 def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, dict)) and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_norm(_missing_to_none(v)) for v in rec))
     def key(r):
         return tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in r)
 
     return sorted(out, key=key)
 
 
+def _flat(row):
+    for v in row:
+        if isinstance(v, tuple):
+            yield from _flat(v)
+        else:
+            yield v
+
+
 def spark_frame(df) -> pd.DataFrame:
     rows = df.collect()
     return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
@@ -61,7 +78,7 @@ def assert_same(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> None:
     a = _rows(actual, list(actual.columns))
     e = _rows(expected, list(expected.columns))
     for x, y in zip(a, e):
-        for u, v in zip(x, y):
+        for u, v in zip(_flat(x), _flat(y)):
             if isinstance(u, float) and isinstance(v, float):
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
             else:
