@@ -19,13 +19,14 @@ def ratio_columns() -> list:
     ]
 
 
-def training_features(traces: DataFrame) -> DataFrame:
+def training_features(traces: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The training table: ids, the recall label and the three ratio features.
 
-    Every trace is kept, copies included.
+    Every trace is kept, copies included; ``carry`` names extra columns to keep
+    (such as batch_stamp).
     """
     return traces.select(
-        "row_id", "user_id", "learning_language", "lexeme_id", "p_recall", *ratio_columns()
+        "row_id", "user_id", "learning_language", "lexeme_id", "p_recall", *ratio_columns(), *carry
     )
 
 

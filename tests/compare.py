@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("practice_traces", "trace_messages", "object_listing", "review_requests")
@@ -24,9 +25,11 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
-        seq = value.tolist() if hasattr(value, "tolist") else value
+    if isinstance(value, (list, tuple, np.ndarray)):
+        seq = value.tolist() if isinstance(value, np.ndarray) else value
         return tuple(_norm(v) for v in seq)
+    if isinstance(value, np.generic):
+        value = value.item()
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -42,7 +45,7 @@ def _norm(value):
 
 
 def _missing_to_none(v):
-    if isinstance(v, (list, tuple, dict)) or hasattr(v, "tolist"):
+    if isinstance(v, (list, tuple, dict, np.ndarray)):
         return v
     return None if pd.isna(v) else v
 
