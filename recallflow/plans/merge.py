@@ -35,7 +35,12 @@ DIFFICULTY_STATE_SCHEMA = T.StructType(
         T.StructField("seen_n", T.LongType(), True),
     ]
 )
-PAIR_STATE_SCHEMA = T.StructType([f for f in LEARNER_HISTORY_SCHEMA.fields if f.name in PAIR_TRACE_COLUMNS])
+# The latest trace per pair, with the batch it came from (ties between copies
+# of one trace go to the earliest batch, whatever order batches are merged in).
+PAIR_STATE_SCHEMA = T.StructType(
+    [f for f in LEARNER_HISTORY_SCHEMA.fields if f.name in PAIR_TRACE_COLUMNS]
+    + [T.StructField("batch_stamp", T.StringType(), True)]
+)
 
 
 @dataclass(frozen=True)
@@ -97,25 +102,25 @@ def read_word_difficulty(spark: SparkSession, table: StateTable) -> DataFrame:
 def upsert_latest_traces(spark: SparkSession, traces: DataFrame, table: StateTable) -> int:
     """Upsert the not-yet-merged batches into the latest-trace-per-word table.
 
-    A stored row is replaced only by a trace with a higher row_id; on equal
-    row_id the stored row (the earlier delivery) stays, and among new copies
-    the smallest batch_stamp wins.
+    A stored row is replaced only by a trace with a higher row_id, so a late
+    trace never overwrites a newer one; copies of one trace resolve to the
+    earliest batch.
     """
     state, merged = table.read(spark)
     rows, stamps = _new_batches(traces, merged)
     count = stamps.count()
     if count == 0:
         return 0
-    incoming = rows.select(*PAIR_TRACE_COLUMNS, F.lit(1).alias("_source"), "batch_stamp")
-    stored = state.select(*PAIR_TRACE_COLUMNS, F.lit(0).alias("_source"), F.lit(None).cast("string").alias("batch_stamp"))
+    incoming = rows.select(*PAIR_TRACE_COLUMNS, "batch_stamp", F.lit(1).alias("_source"))
+    stored = state.select(*PAIR_TRACE_COLUMNS, "batch_stamp", F.lit(0).alias("_source"))
     w = Window.partitionBy("user_id", "lexeme_id").orderBy(
-        F.col("row_id").desc(), F.col("_source").asc(), F.col("batch_stamp").asc_nulls_first()
+        F.col("row_id").desc(), F.col("batch_stamp").asc(), F.col("_source").asc()
     )
     best = (
         stored.unionByName(incoming)
         .withColumn("_n", F.row_number().over(w))
         .where(F.col("_n") == 1)
-        .select(*PAIR_TRACE_COLUMNS)
+        .select(*PAIR_TRACE_COLUMNS, "batch_stamp")
     )
     table.commit(spark, best, merged.unionByName(stamps))
     return count
@@ -123,4 +128,4 @@ def upsert_latest_traces(spark: SparkSession, traces: DataFrame, table: StateTab
 
 def read_latest_traces(spark: SparkSession, table: StateTable) -> DataFrame:
     state, _ = table.read(spark)
-    return state
+    return state.select(*PAIR_TRACE_COLUMNS)

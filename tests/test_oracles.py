@@ -1,0 +1,41 @@
+"""Each query against the same result stated in SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from recallflow.catalog import listing, model, storage, traces
+from tests.compare import assert_same
+
+CASES = [
+    (traces, name)
+    for name in (
+        "training_features", "learner_history", "serving_features", "trace_ratios", "learner_lookup",
+        "word_difficulty", "word_difficulty_by_batch", "hardest_words", "first_trace_per_word",
+        "latest_trace_per_word", "trace_dedup", "learner_summary", "language_summary", "daily_activity",
+        "late_arrivals", "batch_summary", "recall_by_interval", "most_active_learners", "word_recall_change",
+        "request_resolution", "trace_validation", "recall_format", "mastery_flag", "weakest_words",
+        "review_schedule", "due_reviews", "train_test_split", "recall_mse", "prediction_sample",
+    )
+] + [
+    (listing, name)
+    for name in ("batch_stamp_parse", "latest_raw_batch", "latest_staged_output", "staged_output_status", "model_bundle_load")
+] + [
+    (model, name) for name in ("label_dictionary", "label_encode", "feature_vector")
+] + [
+    (storage, name)
+    for name in (
+        "raw_batch_write", "raw_batch_scan", "staged_csv_write", "warehouse_append", "refresh_tables",
+        "refresh_all_new_batches", "word_difficulty_merge", "learner_word_state_merge",
+    )
+]
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, module, name, scale):
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{scale}"
+    result = getattr(module, name)(spark, folder)
+    assert_same(result, folder, getattr(module, f"{name.upper()}_SQL"))
