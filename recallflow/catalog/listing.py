@@ -117,3 +117,17 @@ WITH m AS (
 )
 SELECT stamp, model_object, dictionary_object FROM b ORDER BY stamp DESC, model_object, dictionary_object LIMIT 1
 """
+
+
+def batch_stamp_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``YYYYMMDD_HHMMSS`` stamp each listed object's write time gives, in UTC."""
+    from pyspark.sql import functions as F
+
+    from recallflow.functions.stamps import format_stamp
+
+    return read_listing(spark, data_dir).select("object_name", format_stamp(F.col("last_modified")).alias("stamp"))
+
+
+BATCH_STAMP_FORMAT_SQL = """
+SELECT object_name, strftime(last_modified AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S') AS stamp FROM object_listing
+"""

@@ -489,3 +489,98 @@ SELECT row_id, printf('%.2f', p_recall) AS true_recall,
 FROM practice_traces WHERE {_HELD_OUT} AND p_recall IS NOT NULL
 ORDER BY row_id, batch_stamp LIMIT 5
 """
+
+
+# --------------------------------------------------------------------------
+# Previews and single-column functions
+
+
+def table_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The schema (logged) and the first ``n`` traces by row_id, then batch_stamp."""
+    import logging
+
+    stored = read_traces(spark, data_dir)
+    logging.getLogger(__name__).info("practice_traces schema:\n%s", stored._jdf.schema().treeString())
+    return stored.orderBy("row_id", "batch_stamp").limit(n)
+
+
+TABLE_PREVIEW_SQL = "SELECT * FROM practice_traces ORDER BY row_id, batch_stamp LIMIT 20"
+
+
+def accuracy_rate_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past accuracy of every trace."""
+    return read_traces(spark, data_dir).select("row_id", accuracy_rate().alias("accuracy_rate"))
+
+
+ACCURACY_RATE_SQL = "SELECT row_id, CAST(history_correct AS DOUBLE) / nullif(history_seen, 0) AS accuracy_rate FROM practice_traces"
+
+
+def session_accuracy_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session accuracy of every trace."""
+    from recallflow.functions.ratios import session_accuracy
+
+    return read_traces(spark, data_dir).select("row_id", session_accuracy().alias("session_accuracy"))
+
+
+SESSION_ACCURACY_SQL = "SELECT row_id, CAST(session_correct AS DOUBLE) / nullif(session_seen, 0) AS session_accuracy FROM practice_traces"
+
+
+def delta_days_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the last practice of every trace."""
+    from recallflow.functions.ratios import delta_days
+
+    return read_traces(spark, data_dir).select("row_id", delta_days().alias("delta_days"))
+
+
+DELTA_DAYS_SQL = "SELECT row_id, CAST(delta AS DOUBLE) / 86400 AS delta_days FROM practice_traces"
+
+
+def error_rate_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session error rate of every trace."""
+    from recallflow.functions.ratios import error_rate
+
+    return read_traces(spark, data_dir).select("row_id", error_rate().alias("error_rate"))
+
+
+ERROR_RATE_SQL = "SELECT row_id, 1 - CAST(session_correct AS DOUBLE) / nullif(session_seen, 0) AS error_rate FROM practice_traces"
+
+
+def review_interval_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days until the next review of every trace, from its recall."""
+    from recallflow.functions.review import review_interval
+
+    return read_traces(spark, data_dir).select("row_id", review_interval(F.col("p_recall")).alias("interval_days"))
+
+
+REVIEW_INTERVAL_SQL = """
+SELECT row_id, CAST(CASE WHEN p_recall > 0.8 THEN 7 WHEN p_recall > 0.5 THEN 3 ELSE 1 END AS INTEGER) AS interval_days
+FROM practice_traces
+"""
+
+
+def review_load_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words falling due per UTC day and language, from each word's latest trace:
+    the review capacity each day needs."""
+    latest = dedup.latest_trace_per_word(read_traces(spark, data_dir), require_keys=True)
+    due = ranking.due_reviews(latest, as_of=dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc))
+    with_language = due.join(latest.select("user_id", "lexeme_id", "learning_language"), ["user_id", "lexeme_id"])
+    return with_language.groupBy(
+        F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("due_at").cast("timestamp_ntz"))).alias("day"),
+        "learning_language",
+    ).agg(F.count(F.lit(1)).alias("words"), F.countDistinct("user_id").alias("learners"))
+
+
+REVIEW_LOAD_BY_DAY_SQL = """
+WITH l AS (
+  SELECT user_id, lexeme_id, learning_language, "timestamp", p_recall FROM practice_traces
+  WHERE user_id IS NOT NULL AND lexeme_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, lexeme_id ORDER BY row_id DESC, batch_stamp) = 1
+), d AS (
+  SELECT user_id, learning_language,
+         "timestamp" + 86400 * CASE WHEN p_recall > 0.8 THEN 7 WHEN p_recall > 0.5 THEN 3 ELSE 1 END AS due_s
+  FROM l WHERE "timestamp" IS NOT NULL
+)
+SELECT CAST(to_timestamp(due_s) AT TIME ZONE 'UTC' AS DATE) AS day, learning_language,
+       count(*) AS words, count(DISTINCT user_id) AS learners
+FROM d GROUP BY 1, 2
+"""

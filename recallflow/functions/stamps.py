@@ -34,9 +34,27 @@ def find_stamp(name: Column) -> Column:
 
 
 def format_stamp(ts: Column) -> Column:
-    """Render an instant as a UTC ``YYYYMMDD_HHMMSS`` stamp."""
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc_wall, STAMP_FORMAT)
+    """Render an instant as a UTC ``YYYYMMDD_HHMMSS`` stamp.
+
+    Built from epoch seconds and a calendar date, so no time-zone rule (and no
+    daylight-saving change of the session zone) enters the result.
+    """
+    seconds = F.unix_seconds(ts)
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    of_day = F.pmod(seconds, F.lit(86400))
+
+    def two(value: Column) -> Column:
+        return F.lpad(value.cast("string"), 2, "0")
+
+    return F.concat(
+        F.lpad(F.year(day).cast("string"), 4, "0"),
+        two(F.month(day)),
+        two(F.dayofmonth(day)),
+        F.lit("_"),
+        two(F.floor(of_day / F.lit(3600))),
+        two(F.floor(F.pmod(of_day, F.lit(3600)) / F.lit(60))),
+        two(F.pmod(of_day, F.lit(60))),
+    )
 
 
 def stamp_epoch_seconds(stamp: Column) -> Column:

@@ -16,10 +16,21 @@ CASES = [
         "late_arrivals", "batch_summary", "recall_by_interval", "most_active_learners", "word_recall_change",
         "request_resolution", "trace_validation", "recall_format", "mastery_flag", "weakest_words",
         "review_schedule", "due_reviews", "train_test_split", "recall_mse", "prediction_sample",
+        "table_preview", "review_load_by_day",
+    )
+] + [
+    (traces, name, sql)
+    for name, sql in (
+        ("accuracy_rate_column", "ACCURACY_RATE_SQL"), ("session_accuracy_column", "SESSION_ACCURACY_SQL"),
+        ("delta_days_column", "DELTA_DAYS_SQL"), ("error_rate_column", "ERROR_RATE_SQL"),
+        ("review_interval_column", "REVIEW_INTERVAL_SQL"),
     )
 ] + [
     (listing, name)
-    for name in ("batch_stamp_parse", "latest_raw_batch", "latest_staged_output", "staged_output_status", "model_bundle_load")
+    for name in (
+        "batch_stamp_parse", "batch_stamp_format", "latest_raw_batch", "latest_staged_output",
+        "staged_output_status", "model_bundle_load",
+    )
 ] + [
     (model, name) for name in ("label_dictionary", "label_encode", "feature_vector")
 ] + [
@@ -31,11 +42,14 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+CASES = [case if len(case) == 3 else (case[0], case[1], f"{case[1].upper()}_SQL") for case in CASES]
+
+
+@pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, module, name, scale):
+def test_matches_reference_sql(spark, module, name, sql, scale):
     from tests.conftest import data_root
 
     folder = f"{data_root()}/{scale}"
     result = getattr(module, name)(spark, folder)
-    assert_same(result, folder, getattr(module, f"{name.upper()}_SQL"))
+    assert_same(result, folder, getattr(module, sql))
