@@ -1,4 +1,4 @@
-"""Each query against the same result stated in SQL and run by DuckDB."""
+"""Each query against the same result stated in SQL and computed by DuckDB."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ CASES = [case if len(case) == 3 else (case[0], case[1], f"{case[1].upper()}_SQL"
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, module, name, sql, scale):
+def test_matches_sql_statement(spark, module, name, sql, scale):
     from tests.conftest import data_root
 
     folder = f"{data_root()}/{scale}"
