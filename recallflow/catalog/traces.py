@@ -304,9 +304,14 @@ FROM review_requests r LEFT JOIN w ON r.user_id = w.user_id
 
 
 def trace_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.trace_validation(read_traces(spark, data_dir)).select(
-        "row_id", "batch_stamp", "valid", "reason"
-    )
+    """Split every trace into a clean table and a quarantine table (with the
+    broken rule), and return each trace's verdict as read back from both."""
+    from recallflow.plans.quality import read_verdicts, split_valid
+    from recallflow.session import fresh_folder
+
+    folder = fresh_folder(spark, "validation")
+    split_valid(read_traces(spark, data_dir), f"{folder}/clean", f"{folder}/quarantine")
+    return read_verdicts(spark, f"{folder}/clean", f"{folder}/quarantine")
 
 
 TRACE_VALIDATION_SQL = """
@@ -496,11 +501,9 @@ ORDER BY row_id, batch_stamp LIMIT 5
 
 
 def table_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The schema (logged) and the first ``n`` traces by row_id, then batch_stamp."""
-    import logging
-
+    """Print the trace table's schema and return its first ``n`` rows by row_id, then batch_stamp."""
     stored = read_traces(spark, data_dir)
-    logging.getLogger(__name__).info("practice_traces schema:\n%s", stored._jdf.schema().treeString())
+    stored.printSchema()
     return stored.orderBy("row_id", "batch_stamp").limit(n)
 
 

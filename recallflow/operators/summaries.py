@@ -153,8 +153,9 @@ def request_resolution(requests: DataFrame, traces: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_learners(traces: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct learners per UTC day (HyperLogLog++, mergeable per task)."""
+def approx_daily_learners(traces: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct learners per UTC day (HyperLogLog++, mergeable per
+    task). Days are few, so a fine sketch (48 KB per day) is cheap."""
     return (
         traces.where(F.col("timestamp").isNotNull())
         .groupBy(utc_day(F.col("timestamp")).alias("day"))
@@ -162,13 +163,19 @@ def approx_daily_learners(traces: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_word_reach(traces: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct learners per word."""
-    return (
-        traces.where(F.col("lexeme_id").isNotNull())
-        .groupBy("lexeme_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("learners"))
-    )
+def approx_word_reach(traces: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct learners per word.
+
+    By default the count is exact, aggregated partially before each shuffle. A HyperLogLog
+    sketch (``rsd``) is cheaper for very large words, but it has no sparse
+    mode, so a collision in a word with a handful of learners is already a
+    large relative error.
+    """
+    rows = traces.where(F.col("lexeme_id").isNotNull())
+    if rsd is not None:
+        return rows.groupBy("lexeme_id").agg(F.approx_count_distinct("user_id", rsd).alias("learners"))
+    # Planned as two aggregations: distinct (word, learner) pairs, then a count per word.
+    return rows.groupBy("lexeme_id").agg(F.countDistinct("user_id").alias("learners"))
 
 
 def approx_recall_quantiles(traces: DataFrame, accuracy: int = 10000) -> DataFrame:
