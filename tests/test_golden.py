@@ -143,3 +143,14 @@ def test_review_schedule_ignores_clock(golden):
     rows = {r.row_id: r for r in ranking.review_schedule(golden, "p_recall", as_of).collect()}
     assert rows[0].interval_days == 7 and rows[2].interval_days == 1 and rows[5].interval_days == 1
     assert rows[5].priority is None and _close(rows[1].priority, 0.75)
+
+
+def test_payload_lists_ranked_words_in_order(golden):
+    import json
+
+    first = dedup.first_trace_per_word(golden, require_keys=True).withColumn("score", features.accuracy_rate())
+    ranked = ranking.weakest_words(first, "score")
+    payload = {r.user_id: json.loads(r.recommendations) for r in ranking.recommendation_payload(ranked).collect()}
+    assert [item["lexeme_id"] for item in payload["u:10"]] == ["c3", "d4", "e5"]
+    assert payload["u:10"][2] == {"lexeme_id": "e5", "predicted_recall": None, "lexeme_string": "café/café<n>"}
+    assert payload["u:2"][0] == {"lexeme_id": "b2", "predicted_recall": "0.12", "lexeme_string": "in/in<pr>"}
