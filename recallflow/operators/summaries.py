@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recallflow.functions.stamps import stamp_epoch_seconds
 from recallflow.operators.dedup import distinct_traces
+from recallflow.operators.sequence import previous_in_group
 
 SECONDS_PER_DAY = 86400
 
@@ -113,17 +114,21 @@ def most_active_learners(traces: DataFrame, top: int = 10) -> DataFrame:
 
 
 def word_recall_change(traces: DataFrame) -> DataFrame:
-    """Change of recall since the learner's previous practice of the same word."""
+    """Change of recall since the learner's previous practice of the same word.
+
+    The previous practice is found piecewise (``previous_in_group``), so a
+    learner-word pair with a very long history is still spread over tasks.
+    """
     t = distinct_traces(traces, ["row_id", "user_id", "lexeme_id", "p_recall"]).where(
         F.col("user_id").isNotNull() & F.col("lexeme_id").isNotNull()
     )
-    w = Window.partitionBy("user_id", "lexeme_id").orderBy("row_id")
-    return t.select(
+    with_prev = previous_in_group(t, ["user_id", "lexeme_id"], "row_id", ["p_recall"])
+    return with_prev.select(
         "row_id",
         "user_id",
         "lexeme_id",
-        F.lag("row_id").over(w).alias("prev_row_id"),
-        (F.col("p_recall") - F.lag("p_recall").over(w)).alias("recall_change"),
+        F.col("prev_row_id"),
+        (F.col("p_recall") - F.col("prev_p_recall")).alias("recall_change"),
     )
 
 

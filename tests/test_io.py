@@ -108,3 +108,22 @@ def test_global_numbering_matches_a_sort(spark, partitions):
     expected = sorted((r.g, r.k) for r in df.collect())
     assert [(g, k) for g, k, _ in got] == expected
     assert [o for _, _, o in got] == list(range(len(expected)))
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_previous_in_group_matches_lag_even_for_one_huge_group(spark, partitions):
+    from pyspark.sql import Window
+
+    from recallflow.operators.sequence import previous_in_group
+
+    # One group holds most rows; a few small groups and a null key around it.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 10 == 0, (F.col("id") % 7).cast("string")).otherwise(F.lit("hot")).alias("g"),
+        F.when(F.col("id") == 5, F.lit(None)).otherwise(F.lit("k")).alias("h"),
+        ((F.col("id") * 37) % 3001).alias("o"),
+        (F.col("id") * 0.5).alias("v"),
+    )
+    got = previous_in_group(df, ["g", "h"], "o", ["v"], partitions=partitions)
+    w = Window.partitionBy("g", "h").orderBy("o")
+    want = df.select("*", F.lag("o").over(w).alias("prev_o"), F.lag("v").over(w).alias("prev_v"))
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted((tuple(r) for r in want.collect()), key=repr)
