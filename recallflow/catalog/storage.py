@@ -95,6 +95,16 @@ def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_messages(read_traces(spark, data_dir))
 
 
+_MESSAGE_VALUE = """CAST(json_object('user_id', user_id, 'timestamp', "timestamp", 'learning_language', learning_language,
+         'ui_language', ui_language, 'lexeme_id', lexeme_id, 'lexeme_string', lexeme_string, 'delta', delta,
+         'p_recall', p_recall, 'history_seen', history_seen, 'history_correct', history_correct,
+         'session_seen', session_seen, 'session_correct', session_correct) AS VARCHAR)"""
+
+MESSAGE_ENCODE_SQL = f"""
+SELECT CAST(row_id AS VARCHAR) AS key, {_MESSAGE_VALUE} AS value FROM practice_traces
+"""
+
+
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message decoded, with ``decoded`` marking accepted ones."""
     decoded = decode_messages(read_messages(spark, data_dir), keep=("partition", "offset"))
@@ -108,6 +118,9 @@ def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return producer.topic_text(spark, topic)
 
 
+MESSAGE_PUBLISH_SQL = MESSAGE_ENCODE_SQL
+
+
 def backfill_trace_stream(spark: SparkSession, data_dir: str, chunk_rows: int = producer.CHUNK_ROWS, pause_seconds: float = 0.0) -> DataFrame:
     """Replay the stored history into a fresh topic in bounded chunks and read it back."""
     work = fresh_folder(spark, "backfill")
@@ -116,6 +129,9 @@ def backfill_trace_stream(spark: SparkSession, data_dir: str, chunk_rows: int =
     return producer.topic_text(spark, topic)
 
 
+BACKFILL_TRACE_STREAM_SQL = MESSAGE_ENCODE_SQL
+
+
 def refresh_tables(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
     """Transform one raw batch (default: the newest) into the three staged outputs."""
     layout = elt.StagedLayout(fresh_folder(spark, "staged"))

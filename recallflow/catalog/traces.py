@@ -414,6 +414,19 @@ def recommendation_payload(spark: SparkSession, data_dir: str, top: int = 10) ->
     return ranking.recommendation_payload(ranked)
 
 
+RECOMMENDATION_PAYLOAD_SQL = _FIRST_SCORED + """
+, r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+           ORDER BY CAST(predicted_recall AS DOUBLE) ASC NULLS LAST, lexeme_id COLLATE "binary") AS rank
+  FROM t
+)
+SELECT user_id,
+       CAST(to_json(list(json_object('lexeme_id', lexeme_id, 'predicted_recall', predicted_recall,
+                                     'lexeme_string', lexeme_string) ORDER BY rank)) AS VARCHAR) AS recommendations
+FROM r WHERE rank <= 10 GROUP BY user_id
+"""
+
+
 def review_schedule(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Review priority and next review date of every trace from its recall."""
     return ranking.review_schedule(read_traces(spark, data_dir), "p_recall", as_of)

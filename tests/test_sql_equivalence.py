@@ -16,7 +16,7 @@ CASES = [
         "late_arrivals", "batch_summary", "recall_by_interval", "most_active_learners", "word_recall_change",
         "request_resolution", "trace_validation", "recall_format", "mastery_flag", "weakest_words",
         "review_schedule", "due_reviews", "train_test_split", "recall_mse", "prediction_sample",
-        "table_preview", "review_load_by_day",
+        "table_preview", "review_load_by_day", "recommendation_payload",
     )
 ] + [
     (traces, name, sql)
@@ -38,6 +38,7 @@ CASES = [
     for name in (
         "raw_batch_write", "raw_batch_scan", "staged_csv_write", "warehouse_append", "refresh_tables",
         "refresh_all_new_batches", "word_difficulty_merge", "learner_word_state_merge",
+        "message_encode", "message_publish", "backfill_trace_stream",
     )
 ]
 
