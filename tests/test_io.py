@@ -127,3 +127,13 @@ def test_previous_in_group_matches_lag_even_for_one_huge_group(spark, partitions
     w = Window.partitionBy("g", "h").orderBy("o")
     want = df.select("*", F.lag("o").over(w).alias("prev_o"), F.lag("v").over(w).alias("prev_v"))
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted((tuple(r) for r in want.collect()), key=repr)
+
+
+def test_staged_csv_without_schema_infers_types(spark, odd_traces):
+    folder = fresh_folder(spark, "staged")
+    history = odd_traces.select([f.name for f in LEARNER_HISTORY_SCHEMA.fields])
+    write_csv(history.repartition(2), folder)
+    inferred = read_staged_csv(spark, folder)
+    assert inferred.count() == history.count()
+    assert dict(inferred.dtypes)["row_id"] in ("int", "bigint")
+    assert sorted(r.user_id for r in inferred.collect()) == sorted(r.user_id.strip() for r in history.collect())
