@@ -600,3 +600,22 @@ SELECT CAST(to_timestamp(due_s) AT TIME ZONE 'UTC' AS DATE) AS day, learning_lan
        count(*) AS words, count(DISTINCT user_id) AS learners
 FROM d GROUP BY 1, 2
 """
+
+
+def learner_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week retention of learners per studied language."""
+    return summaries.learner_retention(read_traces(spark, data_dir))
+
+
+LEARNER_RETENTION_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT learning_language, user_id,
+         CAST(date_trunc('week', CAST(to_timestamp("timestamp") AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week
+  FROM {_DISTINCT_TRACES} t
+  WHERE learning_language IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT a.learning_language, a.week, count(*) AS active, count(b.user_id) AS retained
+FROM w a LEFT JOIN w b
+  ON a.learning_language = b.learning_language AND a.user_id = b.user_id AND b.week = a.week + INTERVAL 7 DAY
+GROUP BY a.learning_language, a.week
+"""

@@ -226,3 +226,32 @@ def trace_validation(traces: DataFrame) -> DataFrame:
         )
     )
     return traces.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+
+
+def week_start(day: F.Column) -> F.Column:
+    """The Monday starting the week of a date."""
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)).cast("int"))
+
+
+def learner_retention(traces: DataFrame) -> DataFrame:
+    """Per language and UTC week (starting Monday): learners active that week,
+    and how many of them practise the same language again the following week.
+
+    Built from distinct (language, learner, week) rows joined to themselves one
+    week later; a learner contributes one row per active week, so a very
+    active learner adds no skew.
+    """
+    t = distinct_traces(traces, ["row_id", "learning_language", "user_id", "timestamp"])
+    weeks = (
+        t.where(F.col("learning_language").isNotNull() & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("learning_language", "user_id", week_start(utc_day(F.col("timestamp"))).alias("week"))
+        .distinct()
+    )
+    following = weeks.select(
+        "learning_language", "user_id", F.date_sub(F.col("week"), 7).alias("week"), F.lit(True).alias("_again")
+    )
+    return (
+        weeks.join(following, ["learning_language", "user_id", "week"], "left")
+        .groupBy("learning_language", "week")
+        .agg(F.count(F.lit(1)).alias("active"), F.count("_again").alias("retained"))
+    )

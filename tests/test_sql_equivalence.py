@@ -16,7 +16,7 @@ CASES = [
         "late_arrivals", "batch_summary", "recall_by_interval", "most_active_learners", "word_recall_change",
         "request_resolution", "trace_validation", "recall_format", "mastery_flag", "weakest_words",
         "review_schedule", "due_reviews", "train_test_split", "recall_mse", "prediction_sample",
-        "table_preview", "review_load_by_day", "recommendation_payload",
+        "table_preview", "review_load_by_day", "recommendation_payload", "learner_retention",
     )
 ] + [
     (traces, name, sql)
