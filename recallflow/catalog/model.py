@@ -1,8 +1,9 @@
 """Jobs around the recall model: dictionaries, features, fitting, prediction,
 bundles, training and recommendations.
 
-Model bundles are written to a fresh folder under the session's shared
-checkpoint folder unless a store is given.
+Training and serving share one model store per data folder, under the
+session's shared checkpoint folder, unless a store is given: training adds a
+bundle version, serving loads the newest complete one.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallflow.model.bundle import load_newest_bundle
+from recallflow.model.bundle import complete_stamps, load_newest_bundle
 from recallflow.model.features import coded_features, feature_array
 from recallflow.model.recall import TreeSettings, predict_recall
 from recallflow.operators.dictionary import label_dictionary as fit_dictionary
@@ -19,7 +20,7 @@ from recallflow.operators.features import learner_history, training_features
 from recallflow.plans import recommend as recommend_plan
 from recallflow.plans import training
 from recallflow.schema import FEATURE_COLUMNS
-from recallflow.session import fresh_folder
+from recallflow.session import fresh_folder, shared_root
 from recallflow.sources.tables import read_requests, read_traces
 
 # Features of the leak-free variant: session accuracy is left out because the
@@ -117,12 +118,29 @@ def recall_model_no_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.evaluate(model, coded, NO_LEAK_FEATURES)
 
 
+def default_store(spark: SparkSession, data_dir: str) -> str:
+    """The model store shared by training and serving for one data folder."""
+    import hashlib
+
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/model-store/{digest}"
+
+
 def train_recall_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Whole training job over all traces; saves a bundle and reports its error."""
-    target = store or fresh_folder(spark, "model-store")
+    """Whole training job over all traces; saves a new bundle version in the
+    data folder's model store (or ``store``) and reports its error."""
+    target = store or default_store(spark, data_dir)
     return training.train_recall_model(training_features(read_traces(spark, data_dir)), target)
 
 
+def _serving_bundle(spark: SparkSession, data_dir: str, store: str | None, traces: DataFrame):
+    """The newest complete bundle of the store; trains one first only when the store has none."""
+    target = store or default_store(spark, data_dir)
+    if not complete_stamps(spark, target):
+        training.train_recall_model(training_features(traces), target).collect()
+    return load_newest_bundle(spark, target)
+
+
 def model_bundle_save(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Train, save one bundle and read its dictionaries back from the store."""
     target = store or fresh_folder(spark, "model-store")
@@ -134,23 +152,16 @@ MODEL_BUNDLE_SAVE_SQL = LABEL_DICTIONARY_SQL
 
 
 def recommend_words(spark: SparkSession, data_dir: str, store: str | None = None, learners: list[str] | None = None, top: int = 10) -> DataFrame:
-    """Each learner's ten weakest words by the newest bundle in ``store``.
-
-    Without a store, a model is first trained on the same traces into a fresh one.
-    """
+    """Each learner's ten weakest words by the newest complete bundle of the
+    model store (the data folder's own store unless ``store`` is given); a
+    bundle is trained first only when the store holds none."""
     traces = read_traces(spark, data_dir)
-    if store is None:
-        store = fresh_folder(spark, "model-store")
-        training.train_recall_model(training_features(traces), store).collect()
-    bundle = load_newest_bundle(spark, store)
+    bundle = _serving_bundle(spark, data_dir, store, traces)
     return recommend_plan.recommend_words(learner_history(traces), bundle, learners=learners, top=top)
 
 
 def serve_review_requests(spark: SparkSession, data_dir: str, store: str | None = None, top: int = 10) -> DataFrame:
     """Every review request answered with its learner's weakest words."""
     traces = read_traces(spark, data_dir)
-    if store is None:
-        store = fresh_folder(spark, "model-store")
-        training.train_recall_model(training_features(traces), store).collect()
-    bundle = load_newest_bundle(spark, store)
+    bundle = _serving_bundle(spark, data_dir, store, traces)
     return recommend_plan.serve_review_requests(learner_history(traces), read_requests(spark, data_dir), bundle, top)
