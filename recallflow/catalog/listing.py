@@ -9,6 +9,7 @@ from recallflow.sources.tables import read_listing
 
 
 def batch_stamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed object with the stamp in its name (null when it has no valid one)."""
     return listing.batch_stamp_parse(read_listing(spark, data_dir))
 
 
@@ -24,6 +25,7 @@ FROM s
 
 
 def latest_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw batch object with the newest valid stamp."""
     return listing.latest_raw_batch(read_listing(spark, data_dir))
 
 
@@ -42,6 +44,7 @@ SELECT object_name, batch_stamp FROM v WHERE t IS NOT NULL ORDER BY t DESC, obje
 
 
 def latest_staged_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged prefix, the newest staged folder holding part files."""
     return listing.latest_staged_output(read_listing(spark, data_dir))
 
 
@@ -71,6 +74,7 @@ QUALIFY row_number() OVER (PARTITION BY prefix ORDER BY t DESC, folder DESC) = 1
 
 
 def staged_output_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw batch: which staged outputs exist and whether all three are complete."""
     return listing.staged_output_status(read_listing(spark, data_dir))
 
 

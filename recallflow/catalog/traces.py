@@ -190,6 +190,7 @@ QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY batch_stamp) = 1
 
 
 def learner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner: distinct traces, words and languages, first and last session, mean recall."""
     return summaries.learner_summary(read_traces(spark, data_dir))
 
 
@@ -205,6 +206,7 @@ FROM {_DISTINCT_TRACES} t WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per studied and interface language: traces, learners and mean recall."""
     return summaries.language_summary(read_traces(spark, data_dir))
 
 
@@ -216,6 +218,7 @@ FROM {_DISTINCT_TRACES} t GROUP BY learning_language, ui_language
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and studied language: traces, active learners and items seen."""
     return summaries.daily_activity(read_traces(spark, data_dir))
 
 
@@ -228,6 +231,7 @@ FROM {_DISTINCT_TRACES} t WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, max_delay_seconds: int = 86400) -> DataFrame:
+    """Traces stored in a batch more than a day (or max_delay_seconds) after their session."""
     return summaries.late_arrivals(read_traces(spark, data_dir), max_delay_seconds)
 
 
@@ -241,6 +245,7 @@ WHERE "timestamp" IS NOT NULL
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw batch: rows, distinct traces and learners, session time range."""
     return summaries.batch_summary(read_traces(spark, data_dir))
 
 
@@ -252,6 +257,7 @@ FROM practice_traces GROUP BY batch_stamp
 
 
 def recall_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forgetting curve: traces and mean recall per language and whole days since last practice."""
     return summaries.recall_by_interval(read_traces(spark, data_dir))
 
 
@@ -263,6 +269,7 @@ FROM {_DISTINCT_TRACES} t WHERE delta IS NOT NULL AND learning_language IS NOT N
 
 
 def most_active_learners(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ten learners with the most distinct traces."""
     return summaries.most_active_learners(read_traces(spark, data_dir), top)
 
 
@@ -277,6 +284,7 @@ FROM c QUALIFY rank <= 10
 
 
 def word_recall_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trace: the previous trace of the same learner and word, and the change in recall."""
     return summaries.word_recall_change(read_traces(spark, data_dir))
 
 
@@ -290,6 +298,7 @@ WINDOW w AS (PARTITION BY user_id, lexeme_id ORDER BY row_id)
 
 
 def request_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review request: whether the learner is known and how many words they have."""
     return summaries.request_resolution(read_requests(spark, data_dir), read_traces(spark, data_dir))
 
 
@@ -333,14 +342,17 @@ SELECT row_id, batch_stamp, reason IS NULL AS valid, reason FROM r
 
 
 def approx_daily_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct learners per UTC day."""
     return summaries.approx_daily_learners(read_traces(spark, data_dir))
 
 
 def approx_word_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct learners who practised each word."""
     return summaries.approx_word_reach(read_traces(spark, data_dir))
 
 
 def approx_recall_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of session recall per studied language."""
     return summaries.approx_recall_quantiles(read_traces(spark, data_dir))
 
 
