@@ -42,3 +42,20 @@ def test_batch_filter_reaches_the_scan(spark, sf0001):
 @pytest.mark.parametrize("name", ["first_trace_per_word", "weakest_words", "word_recall_change", "learner_summary"])
 def test_no_single_partition_exchange(spark, sf0001, name):
     assert "SinglePartition" not in _plan(getattr(traces, name)(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["hardest_words", "most_active_learners"])
+def test_top_k_reports_are_bounded(spark, sf0001, name):
+    assert "TakeOrderedAndProject" in _plan(getattr(traces, name)(spark, sf0001))
+
+
+def test_small_dictionaries_are_broadcast(spark, sf0001):
+    from recallflow.catalog import model
+
+    plan = _plan(model.label_encode(spark, sf0001))
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+def test_top_ten_per_learner_is_limited_before_the_shuffle(spark, sf0001):
+    plan = _plan(traces.weakest_words(spark, sf0001))
+    assert plan.count("WindowGroupLimit") >= 2
