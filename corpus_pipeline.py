@@ -3,24 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recallflow.llm.exact_dedup import drop_copies
-from recallflow.llm.language import UNKNOWN, held_out, identify, train
+from recallflow.llm.language import drop_unidentified, held_out, train
 from recallflow.llm.packing import pack_documents
+from recallflow.llm.repeated_passages import remove_repeated_passages
+from recallflow.llm.similar_documents import similar_groups
 from recallflow.session import fresh_folder
 from recallflow.sources.tables import read_table
 
+SIMILAR_WORDS = 5
+SIMILAR_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a recognisable language; texts without any letter go."""
-    trees = train(docs.where(~held_out("doc_id")))
-    rejected = identify(docs, trees).where(f"lang_pred = '{UNKNOWN}'").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return drop_unidentified(docs, train(docs.where(~held_out("doc_id"))))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return drop_copies(docs).select(docs.columns)
+    return drop_copies(docs)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of each group whose word n-grams largely agree."""
+    groups = similar_groups(docs, n=SIMILAR_WORDS, percent=SIMILAR_PERCENT)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, each without the long passages that other documents hold too."""
+    kept = remove_repeated_passages(docs, plain=False).select("doc_id", "text")
+    columns = {"n_chars": F.char_length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return docs.drop("text").join(kept, "doc_id").withColumns(columns).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,6 +48,8 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language", known_language),
     ("exact copies", without_copies),
+    ("near copies", without_near_copies),
+    ("repeated passages", without_repeated_passages),
     ("packing", packed),
 ]
 

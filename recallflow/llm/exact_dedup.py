@@ -143,9 +143,12 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies: of equal texts the one with the largest doc_id stays."""
-    kept = exact_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents without exact copies: of equal texts the one with the largest doc_id stays.
+
+    Rows that repeat an id leave one. Rows without an id go, as nothing later could refer to them.
+    """
+    kept = exact_copies(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def corpus_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,33 +126,50 @@ def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: st
     are ignored; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
-    limit = max(1 << 14, (1 << 21) // len(trees.languages))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            data, offsets = text_buffers(batch["text"])
-            best, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
-            for first, last in row_slices(offsets, limit):
-                filled = first + np.flatnonzero(np.diff(offsets[first : last + 1]))
-                if not len(filled):
-                    continue
-                part = data[offsets[first] : offsets[last]]
-                bits = _in_steps(model, part, offsets[filled] - offsets[first], limit)
-                least = bits.min(1, keepdims=True)
-                best[filled] = bits.argmin(1)
-                score[filled] = 1 / np.exp2(np.maximum(least - bits, -1000)).sum(1)
-            for row, value in enumerate(batch["text"]):
-                if not value.is_valid or not _has_letter(value.as_py()):
-                    best[row], score[row] = len(names) - 1, 0
+            names, score = predictions(batch["text"], shared.value)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
+                [batch["doc_id"], pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
             )
 
     return id_and_text(docs, key, text).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def drop_unidentified(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
+    """The table without the rows whose language :func:`identify` calls ``und``; all columns stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _ = predictions(batch[text].cast(pa.string()), shared.value)
+            yield batch.filter(pa.array(names != UNKNOWN, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def predictions(column: pa.Array, model: ContextTrees) -> tuple[np.ndarray, np.ndarray]:
+    """The language and score of each text of a column."""
+    names = np.array([*model.languages, UNKNOWN], object)
+    limit = max(1 << 14, (1 << 21) // len(model.languages))
+    data, offsets = text_buffers(column)
+    best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
+    for first, last in row_slices(offsets, limit):
+        filled = first + np.flatnonzero(np.diff(offsets[first : last + 1]))
+        if not len(filled):
+            continue
+        part = data[offsets[first] : offsets[last]]
+        bits = _in_steps(model, part, offsets[filled] - offsets[first], limit)
+        least = bits.min(1, keepdims=True)
+        best[filled] = bits.argmin(1)
+        score[filled] = 1 / np.exp2(np.maximum(least - bits, -1000)).sum(1)
+    for row, value in enumerate(column):
+        if not value.is_valid or not _has_letter(value.as_py()):
+            best[row], score[row] = len(names) - 1, 0
+    return names[best], score
+
+
 def _in_steps(model: ContextTrees, data: np.ndarray, starts: np.ndarray, limit: int) -> np.ndarray:
     """Code lengths; one very long text is scored in steps that overlap by its context."""
     if len(starts) > 1 or len(data) <= 2 * limit:
