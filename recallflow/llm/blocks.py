@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from recallflow.llm.arrowtext import id_and_text, parts_for, row_slices, text_buffers
 
 BLOCK_BYTES = 8 << 20
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 ASKED = "part long, block long, asked binary"
 
 
@@ -75,6 +75,16 @@ def slices(table: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on: sorted or small numbers then compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack(packed: pa.Scalar, kind: str) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def tail(keys: np.ndarray, bits: int, width: int) -> np.ndarray:
     """What is stored of a fingerprint within its part: its next 32 bits, or all of it."""
     return (keys << np.uint64(bits) >> np.uint64(32)).astype("<u4") if width == 4 else keys.astype("<u8")
@@ -86,7 +96,7 @@ def questions(block: int, keys: Iterator[np.ndarray], bits: int, width: int) ->
     values = np.repeat(values, np.minimum(counts, 2))
     parts = (values >> np.uint64(64 - bits)).astype(np.int64)
     names, starts = np.unique(parts, return_index=True)
-    packed = [x.tobytes() for x in np.split(tail(values, bits, width), starts[1:])] if len(names) else []
+    packed = [pack(x) for x in np.split(tail(values, bits, width), starts[1:])] if len(names) else []
     return pa.table(
         {"part": pa.array(names), "block": pa.array(np.full(len(names), block)), "asked": pa.array(packed, pa.binary())}
     )
@@ -97,10 +107,10 @@ def answers(asked: DataFrame, width: int = 8) -> DataFrame:
     kind = f"<u{width}"
 
     def run(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x.as_buffer(), kind) for x in table["asked"]]
+        sent = [unpack(x, kind) for x in table["asked"]]
         together = np.sort(np.concatenate(sent))
         shared = np.unique(together[1:][together[1:] == together[:-1]])
-        back = [x[member(x, shared)].tobytes() for x in sent]
+        back = [pack(x[member(x, shared)]) for x in sent]
         part = pa.array(np.full(len(back), table["part"][0].as_py()))
         out = pa.table({"block": table["block"], "part": part, "shared": pa.array(back, pa.binary())})
         return out.filter(pa.array([bool(x) for x in back], pa.bool_()))
@@ -124,7 +134,7 @@ class Shared:
         self.bits, self.width = bits, width
         order = np.argsort(known["part"].to_numpy()) if known.num_rows else []
         packed = known["shared"]
-        chosen = [np.frombuffer(packed[int(i)].as_buffer(), f"<u{width}") for i in order]
+        chosen = [unpack(packed[int(i)], f"<u{width}") for i in order]
         if width == 4:
             chosen = [x.astype(np.uint64) | np.uint64(known["part"][int(i)].as_py() << 32) for x, i in zip(chosen, order, strict=True)]
         self.values = np.unique(np.concatenate([np.zeros(0, np.uint64), *chosen]))

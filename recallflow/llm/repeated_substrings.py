@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallflow.llm.blocks import Shared, answers, in_blocks, slices
+from recallflow.llm.blocks import Shared, answers, in_blocks, pack, slices, unpack
 from recallflow.llm.hashing import Sums
 from recallflow.sources.tables import read_table
 
@@ -95,19 +95,25 @@ def two_earliest(groups: np.ndarray, ranks: np.ndarray, owners: np.ndarray) -> t
     return groups[~third], ranks[~third], owners[~third]
 
 
-def _questions(block: int, found: list[tuple[np.ndarray, ...]], bits: int) -> pa.Table:
+def _questions(block: int, found: list[tuple[np.ndarray, ...]], bits: int, grouped: bool) -> pa.Table:
+    """A block's ranks for the parts; without groups, each rank is its own."""
     columns = [np.concatenate([none, *x]) for none, x in zip((NO_KEYS, NO_KEYS, NO_IDS), zip(*found, strict=True), strict=False)]
     groups, ranks, owners = two_earliest(*columns) if columns else (NO_KEYS, NO_KEYS, NO_IDS)
     parts, starts = np.unique((groups >> np.uint64(64 - bits)).astype(np.int64), return_index=True)
-    packed = [pa.array([x.tobytes() for x in np.split(c, starts[1:])][: len(parts)], pa.binary()) for c in (groups, ranks, owners)]
+    split = [[pack(x) for x in np.split(c, starts[1:])][: len(parts)] for c in (ranks, owners)]
+    split.insert(0, [pack(x) for x in np.split(groups, starts[1:])][: len(parts)] if grouped else [None] * len(parts))
+    packed = [pa.array(x, pa.binary()) for x in split]
     blocks = pa.array(np.full(len(parts), block, np.int64))
     return pa.table([pa.array(parts), blocks, *packed], ["part", "block", "groups", "ranks", "owners"])
 
 
 def _earliest(table: pa.Table) -> pa.Table:
     """Each block's ranks that several documents have, with the earliest one, and whether their group has other ranks."""
-    sent = [[np.frombuffer(x.as_buffer(), kind) for x in table[c]] for c, kind in (("groups", "<u8"), ("ranks", "<u8"), ("owners", "<i8"))]
-    groups, ranks, owners = two_earliest(*(np.concatenate(x) for x in sent))
+    sent = [unpack(x, "<u8") for x in table["ranks"]]
+    ranks, owners = np.concatenate(sent), np.concatenate([unpack(x, "<i8") for x in table["owners"]])
+    grouped = table["groups"][0].is_valid
+    groups = np.concatenate([unpack(x, "<u8") for x in table["groups"]]) if grouped else ranks
+    groups, ranks, owners = two_earliest(groups, ranks, owners)
     fresh = np.append(True, (ranks[1:] != ranks[:-1]) | (groups[1:] != groups[:-1]))
     first = np.flatnonzero(fresh)
     several = np.diff(np.append(first, len(ranks))) > 1
@@ -118,11 +124,11 @@ def _earliest(table: pa.Table) -> pa.Table:
     order = np.argsort(names[useful], kind="stable")
     names, owner, mixed = names[useful][order], owner[useful][order], mixed[useful][order]
     out = []
-    for asked in sent[1]:
+    for asked in sent:
         mine = np.unique(asked)
         at = np.searchsorted(names, mine)
         at = at[(at < len(names)) & (names[np.minimum(at, len(names) - 1)] == mine)] if len(names) else at[:0]
-        out.append((names[at].tobytes(), owner[at].tobytes(), mixed[at].tobytes()))
+        out.append((pack(names[at]), pack(owner[at]), pack(mixed[at])))
     columns = [pa.array(c, pa.binary()) for c in zip(*out, strict=True)]
     return pa.table([table["block"], table["part"], *columns], ["block", "part", "ranks", "owners", "mixed"])
 
@@ -132,7 +138,7 @@ class Earliest:
 
     def __init__(self, known: pa.Table):
         kinds = (("ranks", "<u8"), ("owners", "<i8"), ("mixed", "?"))
-        columns = [np.concatenate([np.zeros(0, k), *(np.frombuffer(x.as_buffer(), k) for x in known[c])]) for c, k in kinds]
+        columns = [np.concatenate([np.zeros(0, k), *(unpack(x, k) for x in known[c])]) for c, k in kinds]
         order = np.argsort(columns[0], kind="stable")
         self.ranks, self.owners, self.mixed = (c[order] for c in columns)
 
@@ -182,7 +188,7 @@ def remove_repeated_substrings(
             chosen = np.flatnonzero(shared.has(found.least[found.first]))
             first = found.first[chosen]
             found_all.append((found.least[first], found.stretches(chosen), found.owner[first]))
-        return _questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits)
+        return _questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits, True)
 
     def settle(found: Windows, earliest: Earliest) -> tuple[np.ndarray, np.ndarray]:
         """Stretches that an earlier document holds, and those whose windows must be ranked one by one."""
@@ -198,7 +204,7 @@ def remove_repeated_substrings(
             chosen = found.members(settle(found, earliest)[1])
             ranks = found.ranks(chosen)
             found_all.append((ranks, ranks, found.owner[chosen]))
-        return _questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits)
+        return _questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits, False)
 
     def cut(table: pa.Table, known: pa.Table) -> pa.Table:
         last_round = known["single"].to_numpy() if known.num_rows else np.zeros(0, bool)

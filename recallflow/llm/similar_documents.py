@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallflow.llm.arrowtext import parts_for
-from recallflow.llm.blocks import in_blocks, slices, tail
+from recallflow.llm.blocks import in_blocks, pack, slices, tail, unpack
 from recallflow.llm.components import connected_components
 from recallflow.llm.hashing import Sums, mixed, words
 from recallflow.sources.tables import read_table
@@ -59,13 +59,13 @@ def _count_questions(block: int, found: list[np.ndarray], bits: int) -> pa.Table
     values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
     values = np.repeat(values, np.minimum(counts, PER_BLOCK))
     parts, starts = np.unique((values >> np.uint64(64 - bits)).astype(np.int64), return_index=True)
-    packed = [x.tobytes() for x in np.split(tail(values, bits, 4), starts[1:])][: len(parts)]
+    packed = [pack(x) for x in np.split(tail(values, bits, 4), starts[1:])][: len(parts)]
     return pa.table({"part": pa.array(parts), "block": np.full(len(parts), block, np.int64), "asked": pa.array(packed, pa.binary())})
 
 
 def _counts(table: pa.Table) -> pa.Table:
     """For each block, its n-grams that occur more than once and how often, as a power of two in quarter steps."""
-    sent = [np.frombuffer(x.as_buffer(), "<u4") for x in table["asked"]]
+    sent = [unpack(x, "<u4") for x in table["asked"]]
     values, counts = np.unique(np.concatenate(sent), return_counts=True)
     values, rank = values[counts > 1], np.minimum(4 * np.log2(counts[counts > 1]), 255).astype(np.uint8)
     keys, ranks = [], []
@@ -73,7 +73,7 @@ def _counts(table: pa.Table) -> pa.Table:
         mine = np.unique(asked)
         at = np.searchsorted(values, mine)
         at = at[(at < len(values)) & (values[np.minimum(at, len(values) - 1)] == mine)] if len(values) else at[:0]
-        keys.append(values[at].tobytes())
+        keys.append(pack(values[at]))
         ranks.append(rank[at].tobytes())
     packed = [pa.array(x, pa.binary()) for x in (keys, ranks)]
     return pa.table([table["block"], table["part"], *packed], ["block", "part", "keys", "ranks"])
@@ -86,7 +86,7 @@ class Frequencies:
         self.bits = bits
         keys, ranks = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)]
         for part, key, rank in zip(known["part"].to_pylist(), known["keys"], known["ranks"], strict=True):
-            keys.append(np.frombuffer(key.as_buffer(), "<u4").astype(np.uint64) | np.uint64(part << 32))
+            keys.append(unpack(key, "<u4").astype(np.uint64) | np.uint64(part << 32))
             ranks.append(np.frombuffer(rank.as_buffer(), np.uint8))
         self.keys, self.ranks = np.concatenate(keys), np.concatenate(ranks)
         order = np.argsort(self.keys)
