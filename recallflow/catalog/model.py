@@ -119,11 +119,16 @@ def recall_model_no_leak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_store(spark: SparkSession, data_dir: str) -> str:
-    """The model store shared by training and serving for one data folder."""
+    """The model store shared by training and serving for one data folder.
+
+    It lies under the configured ``spark.checkpoint.dir`` itself, which stays the
+    same between applications, not in the folder Spark adds for each of them.
+    """
     import hashlib
 
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_root(spark)}/model-store/{digest}"
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
+    return f"{root.rstrip('/')}/model-store/{digest}"
 
 
 def train_recall_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -151,13 +156,13 @@ def model_bundle_save(spark: SparkSession, data_dir: str, store: str | None = No
 MODEL_BUNDLE_SAVE_SQL = LABEL_DICTIONARY_SQL
 
 
-def recommend_words(spark: SparkSession, data_dir: str, store: str | None = None, learners: list[str] | None = None, top: int = 10) -> DataFrame:
+def recommend_words(spark: SparkSession, data_dir: str, store: str | None = None, learners: list[str] | None = None, top: int = 10, on_unseen: str = "error") -> DataFrame:
     """Each learner's ten weakest words by the newest complete bundle of the
     model store (the data folder's own store unless ``store`` is given); a
     bundle is trained first only when the store holds none."""
     traces = read_traces(spark, data_dir)
     bundle = _serving_bundle(spark, data_dir, store, traces)
-    return recommend_plan.recommend_words(learner_history(traces), bundle, learners=learners, top=top)
+    return recommend_plan.recommend_words(learner_history(traces), bundle, learners=learners, top=top, on_unseen=on_unseen)
 
 
 def serve_review_requests(spark: SparkSession, data_dir: str, store: str | None = None, top: int = 10) -> DataFrame:
@@ -165,3 +170,14 @@ def serve_review_requests(spark: SparkSession, data_dir: str, store: str | None
     traces = read_traces(spark, data_dir)
     bundle = _serving_bundle(spark, data_dir, store, traces)
     return recommend_plan.serve_review_requests(learner_history(traces), read_requests(spark, data_dir), bundle, top)
+
+
+def recommend_from_store(traces: DataFrame, store: str, top: int = 10, on_unseen: str = "skip") -> DataFrame:
+    """Recommendations by the newest model that an earlier run stored, with its version.
+
+    Never trains: fails when the store holds no complete bundle. Learners and
+    words that the model does not know are skipped.
+    """
+    bundle = load_newest_bundle(traces.sparkSession, store)
+    words = recommend_plan.recommend_words(learner_history(traces), bundle, top=top, on_unseen=on_unseen)
+    return words.drop("lexeme_code").withColumn("model_version", F.lit(bundle.stamp))

@@ -305,7 +305,7 @@ def request_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 REQUEST_RESOLUTION_SQL = """
 WITH w AS (
   SELECT user_id, count(DISTINCT lexeme_id) AS words FROM practice_traces
-  WHERE user_id IS NOT NULL GROUP BY user_id
+  WHERE user_id <> '' GROUP BY user_id
 )
 SELECT r.request_id, r.user_id, w.user_id IS NOT NULL AS known, CAST(coalesce(w.words, 0) AS BIGINT) AS words
 FROM review_requests r LEFT JOIN w ON r.user_id = w.user_id
@@ -590,9 +590,7 @@ def review_load_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words falling due per UTC day and language, from each word's latest trace:
     the review capacity each day needs."""
     latest = dedup.latest_trace_per_word(read_traces(spark, data_dir), require_keys=True)
-    due = ranking.due_reviews(latest, as_of=dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc))
-    with_language = due.join(latest.select("user_id", "lexeme_id", "learning_language"), ["user_id", "lexeme_id"])
-    return with_language.groupBy(
+    return ranking.review_dates(latest, "learning_language").groupBy(
         F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("due_at").cast("timestamp_ntz"))).alias("day"),
         "learning_language",
     ).agg(F.count(F.lit(1)).alias("words"), F.countDistinct("user_id").alias("learners"))
@@ -631,3 +629,42 @@ FROM w a LEFT JOIN w b
   ON a.learning_language = b.learning_language AND a.user_id = b.user_id AND b.week = a.week + INTERVAL 7 DAY
 GROUP BY a.learning_language, a.week
 """
+
+
+def word_forgetting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vocabulary ordered by how fast each word is forgotten."""
+    return summaries.word_forgetting_rate(read_traces(spark, data_dir))
+
+
+WORD_FORGETTING_RATE_SQL = f"""
+WITH s AS (
+  SELECT lexeme_id, count(*) FILTER (delta IS NOT NULL AND p_recall IS NOT NULL) AS traces,
+         CASE WHEN count(DISTINCT delta) FILTER (p_recall IS NOT NULL) > 1 THEN regr_slope(p_recall, delta / 86400.0) END AS slope
+  FROM {_DISTINCT_TRACES} t WHERE lexeme_id IS NOT NULL GROUP BY lexeme_id
+)
+SELECT lexeme_id, traces, slope,
+       CASE WHEN slope IS NOT NULL THEN row_number() OVER (ORDER BY slope IS NULL, round(slope, 9), lexeme_id) END AS rank
+FROM s
+"""
+
+
+def new_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten widely practised words per learner and language that the learner has not met."""
+    return summaries.new_word_suggestions(read_traces(spark, data_dir))
+
+
+NEW_WORD_SUGGESTIONS_SQL = """
+WITH w AS (
+  SELECT learning_language, lexeme_id, count(DISTINCT user_id) AS learners FROM practice_traces
+  WHERE learning_language IS NOT NULL AND lexeme_id IS NOT NULL GROUP BY ALL
+), s AS (
+  SELECT DISTINCT user_id, learning_language FROM practice_traces WHERE user_id IS NOT NULL AND learning_language IS NOT NULL
+), n AS (SELECT lexeme_id, min(lexeme_string) AS lexeme_string FROM practice_traces GROUP BY lexeme_id),
+k AS (SELECT DISTINCT user_id, lexeme_id FROM practice_traces WHERE user_id IS NOT NULL AND lexeme_id IS NOT NULL)
+SELECT s.user_id, s.learning_language,
+       CAST(row_number() OVER (PARTITION BY s.user_id, s.learning_language ORDER BY learners DESC, w.lexeme_id) AS INTEGER) AS rank,
+       w.lexeme_id, lexeme_string, learners
+FROM s JOIN w USING (learning_language) JOIN n ON n.lexeme_id = w.lexeme_id
+ANTI JOIN k ON k.user_id = s.user_id AND k.lexeme_id = w.lexeme_id
+QUALIFY rank <= 10
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recallflow.functions.stamps import stamp_epoch_seconds
 from recallflow.operators.dedup import distinct_traces
+from recallflow.operators.ordinal import number_globally
 from recallflow.operators.sequence import previous_in_group
 
 SECONDS_PER_DAY = 86400
@@ -133,14 +134,8 @@ def word_recall_change(traces: DataFrame) -> DataFrame:
 
 
 def learner_word_counts(traces: DataFrame) -> DataFrame:
-    """Distinct non-null words per learner."""
-    return (
-        traces.where(F.col("user_id").isNotNull() & F.col("lexeme_id").isNotNull())
-        .select("user_id", "lexeme_id")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("words"))
-    )
+    """Distinct words per learner; 0 for a learner whose traces name none. Null and empty ids are no learners."""
+    return traces.where(F.col("user_id") != "").groupBy("user_id").agg(F.countDistinct("lexeme_id").alias("words"))
 
 
 def request_resolution(requests: DataFrame, traces: DataFrame) -> DataFrame:
@@ -168,19 +163,57 @@ def approx_daily_learners(traces: DataFrame, rsd: float = 0.005) -> DataFrame:
     )
 
 
-def approx_word_reach(traces: DataFrame, rsd: float | None = None) -> DataFrame:
-    """Distinct learners per word.
+def approx_word_reach(traces: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct learners per word, from one small mergeable sketch per word and task."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(sketch_bits)))
+    return traces.where(F.col("lexeme_id").isNotNull()).groupBy("lexeme_id").agg(F.coalesce(sketch, F.lit(0)).alias("learners"))
+
 
-    By default the count is exact, aggregated partially before each shuffle. A HyperLogLog
-    sketch (``rsd``) is cheaper for very large words, but it has no sparse
-    mode, so a collision in a word with a handful of learners is already a
-    large relative error.
+def word_forgetting_rate(traces: DataFrame) -> DataFrame:
+    """Words by how fast they are forgotten: the least-squares slope of recall against days since last practice.
+
+    The slope comes from centred sums per word, so a word of any size is one
+    small row per task. Words whose traces share one interval have no slope.
+    """
+    t = distinct_traces(traces, ["row_id", "lexeme_id", "delta", "p_recall"]).where(F.col("lexeme_id").isNotNull())
+    both = F.col("delta").isNotNull() & F.col("p_recall").isNotNull()
+    days, recall = F.when(both, F.col("delta") / SECONDS_PER_DAY), F.when(both, F.col("p_recall"))
+    seconds = F.when(both, F.col("delta"))
+    slopes = t.groupBy("lexeme_id").agg(
+        F.count(days).alias("traces"),
+        F.when(F.min(seconds) < F.max(seconds), F.regr_slope(recall, days)).alias("slope"),
+    ).checkpoint()
+    ranked = number_globally(slopes.where("slope is not null").withColumn("_order", F.round("slope", 9)), "_order", "lexeme_id")
+    ranks = ranked.select("lexeme_id", (F.col("ordinal") + 1).cast("bigint").alias("rank"))
+    return slopes.join(ranks, "lexeme_id", "left").select("lexeme_id", "traces", "slope", "rank")
+
+
+def new_word_suggestions(traces: DataFrame, top: int = 10) -> DataFrame:
+    """Each learner's most widely practised words, per language studied, that they have not practised yet.
+
+    A learner who knows n words finds ``top`` new ones among a language's first
+    n + ``top``, so only these are looked up, never all pairs.
     """
-    rows = traces.where(F.col("lexeme_id").isNotNull())
-    if rsd is not None:
-        return rows.groupBy("lexeme_id").agg(F.approx_count_distinct("user_id", rsd).alias("learners"))
-    # Planned as two aggregations: distinct (word, learner) pairs, then a count per word.
-    return rows.groupBy("lexeme_id").agg(F.countDistinct("user_id").alias("learners"))
+    t = traces.where(F.col("lexeme_id").isNotNull())
+    reach = t.where("learning_language is not null").groupBy("learning_language", "lexeme_id").agg(
+        F.countDistinct("user_id").alias("learners")
+    )
+    order = Window.partitionBy("learning_language").orderBy(F.desc("learners"), "lexeme_id")
+    words = reach.withColumn("place", F.row_number().over(order))
+    known = t.where("user_id is not null").select("user_id", "lexeme_id").distinct()
+    counts = known.groupBy("user_id").agg(F.count("*").alias("n"))
+    sizes = words.groupBy("learning_language").agg(F.max("place").alias("size"))
+    studied = traces.where("user_id is not null").select("user_id", "learning_language").distinct()
+    reached = F.least(F.coalesce("n", F.lit(0)) + top, "size").cast("int")
+    places = studied.join(counts, "user_id", "left").join(sizes, "learning_language").select(
+        "user_id", "learning_language", F.explode(F.sequence(F.lit(1), reached)).alias("place")
+    )
+    fresh = places.join(words, ["learning_language", "place"]).join(known, ["user_id", "lexeme_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id", "learning_language").orderBy("place"))
+    names = t.groupBy("lexeme_id").agg(F.min("lexeme_string").alias("lexeme_string"))
+    return fresh.withColumn("rank", rank).where(F.col("rank") <= top).join(names, "lexeme_id").select(
+        "user_id", "learning_language", "rank", "lexeme_id", "lexeme_string", "learners"
+    )
 
 
 def approx_recall_quantiles(traces: DataFrame, accuracy: int = 10000) -> DataFrame:

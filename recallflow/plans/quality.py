@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recallflow.operators.summaries import trace_validation
 from recallflow.schema import RAW_TRACE_SCHEMA
-from recallflow.sources.raw import write_batches
+from recallflow.sources.raw import read_batches, write_batches
 
 
 def split_valid(traces: DataFrame, clean: str, quarantine: str) -> None:
@@ -20,29 +21,21 @@ def split_valid(traces: DataFrame, clean: str, quarantine: str) -> None:
     The rules are evaluated once: the flagged rows are persisted for both writes.
     """
     flagged = trace_validation(traces).persist()
+    # A row without an id in both tables for each batch: a batch that is validated
+    # again replaces its old rows there, even if none is left of a kind.
+    batches = traces.select("batch_stamp").distinct()
     try:
-        write_batches(flagged.where(F.col("valid")).select(*RAW_TRACE_SCHEMA.fieldNames()), clean)
-        write_batches(flagged.where(~F.col("valid")).select(*RAW_TRACE_SCHEMA.fieldNames(), "reason"), quarantine)
+        valid = flagged.where(F.col("valid")).select(*RAW_TRACE_SCHEMA.fieldNames())
+        write_batches(valid.unionByName(batches, allowMissingColumns=True), clean)
+        broken = flagged.where(~F.col("valid")).select(*RAW_TRACE_SCHEMA.fieldNames(), "reason")
+        write_batches(broken.unionByName(batches, allowMissingColumns=True), quarantine)
     finally:
         flagged.unpersist()
 
 
 def read_verdicts(spark: SparkSession, clean: str, quarantine: str) -> DataFrame:
     """row_id, batch_stamp, valid and reason of every trace in the two tables."""
-    from recallflow.session import path_exists
-
-    parts = []
-    if path_exists(spark, clean):
-        parts.append(
-            spark.read.parquet(clean).select(
-                "row_id", "batch_stamp", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
-            )
-        )
-    if path_exists(spark, quarantine):
-        parts.append(spark.read.parquet(quarantine).select("row_id", "batch_stamp", F.lit(False).alias("valid"), "reason"))
-    if not parts:
-        return spark.createDataFrame([], "row_id bigint, batch_stamp string, valid boolean, reason string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    valid = read_batches(spark, clean).withColumn("reason", F.lit(None).cast("string"))
+    broken = read_batches(spark, quarantine, T.StructType([*RAW_TRACE_SCHEMA.fields, T.StructField("reason", T.StringType())]))
+    both = valid.withColumn("valid", F.lit(True)).unionByName(broken.withColumn("valid", F.lit(False)))
+    return both.where("row_id is not null").select("row_id", "batch_stamp", "valid", "reason")

@@ -14,6 +14,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A message that repeats a key is valid JSON; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (seen message keys, per-word sums) lives in RocksDB on
     # local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -10,7 +10,7 @@ from recallflow.schema import LEARNER_HISTORY_SCHEMA, RAW_TRACE_SCHEMA, TRACE_FI
 from recallflow.session import fresh_folder
 from recallflow.sources import raw
 from recallflow.sources.files import read_staged_csv, read_trace_csv, write_csv
-from recallflow.sources.warehouse import append_table, scan_table
+from recallflow.sources.warehouse import append_table, replace_batches, scan_table
 
 # Made-up traces with awkward text: commas, quotes, angle brackets, blanks at
 # both ends, non-ASCII letters, an id with leading zeros, and nulls.
@@ -93,11 +93,14 @@ def test_warehouse_append_creates_then_appends(spark, odd_traces):
     target = fresh_folder(spark, "warehouse")
     history = odd_traces.select([f.name for f in LEARNER_HISTORY_SCHEMA.fields])
     append_table(history.where(F.col("batch_stamp") == "20240101_000000"), target, "app_data", LEARNER_HISTORY_SCHEMA)
-    append_table(history.where(F.col("batch_stamp") == "20240102_000000"), target, "app_data", LEARNER_HISTORY_SCHEMA)
-    append_table(history.where(F.col("batch_stamp") == "20240102_000000"), target, "app_data", LEARNER_HISTORY_SCHEMA)
-    back = scan_table(spark, target, "app_data", LEARNER_HISTORY_SCHEMA)
+    later = history.where(F.col("batch_stamp") == "20240102_000000")
+    append_table(later, target, "app_data", LEARNER_HISTORY_SCHEMA)
     cols = [f.name for f in LEARNER_HISTORY_SCHEMA.fields]
-    assert _rows(back, cols) == _rows(history, cols)
+    assert _rows(scan_table(spark, target, "app_data", LEARNER_HISTORY_SCHEMA), cols) == _rows(history, cols)
+    append_table(later, target, "app_data", LEARNER_HISTORY_SCHEMA)
+    assert scan_table(spark, target, "app_data", LEARNER_HISTORY_SCHEMA).count() == history.count() + later.count()
+    replace_batches(later, target, "app_data", LEARNER_HISTORY_SCHEMA)
+    assert _rows(scan_table(spark, target, "app_data", LEARNER_HISTORY_SCHEMA), cols) == _rows(history, cols)
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
