@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from recallflow.operators.summaries import request_resolution
 from recallflow.plans import elt, load
+from recallflow.plans.cycle import CycleLayout, publish_once
 from recallflow.plans.quality import read_verdicts, split_valid
-from recallflow.schema import RAW_TRACE_SCHEMA
+from recallflow.schema import RAW_TRACE_SCHEMA, TRACE_FIELDS
 from recallflow.session import fresh_folder
+from recallflow.sources.files import write_csv
 from recallflow.sources.raw import write_batches
+from recallflow.sources.topic import read_topic
 
 
 @pytest.fixture(autouse=True)
@@ -71,3 +74,16 @@ def test_requests_of_learners_without_words_and_without_id(spark):
     requests = spark.createDataFrame([(1, "u"), (2, ""), (3, "v"), (4, None)], "request_id long, user_id string")
     found = {r.request_id: (r.known, r.words) for r in request_resolution(requests, traces).collect()}
     assert found == {1: (True, 0), 2: (False, 0), 3: (True, 1), 4: (False, 0)}
+
+
+def test_second_history_file_adds_only_its_own_traces(spark):
+    work = fresh_folder(spark, "history")
+    layout, source = CycleLayout(work), f"{work}/files"
+    for rows, total in (((1, 2, 3), 3), ((), 3), ((4, 5), 5)):
+        if rows:
+            made = trace(spark, *((i, f"u{i}", "x", "b") for i in rows)).select(*TRACE_FIELDS)
+            write_csv(made.coalesce(1), source, mode="append")
+        assert publish_once(spark, source, layout) == len(rows)
+        sent = read_topic(spark, layout.topic).selectExpr("cast(key as string) key", "partition", "offset").collect()
+        assert sorted(r.key for r in sent) == [str(i) for i in range(total)]
+        assert len({(r.partition, r.offset) for r in sent}) == total
