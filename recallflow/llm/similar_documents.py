@@ -16,8 +16,6 @@ A block returns only as many links as connect its linked documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
