@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from recallflow.catalog import listing, model, storage, stream, traces
+from recallflow.catalog import listing, model, scheduled, storage, stream, traces
 
-MODULES = (traces, listing, model, storage, stream)
+MODULES = (traces, listing, model, scheduled, storage, stream)
 
 
 def jobs() -> dict:
@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the stored tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--store", help="lasting folder for what the job keeps between runs (models, staged outputs)")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and intermediate tables")
     parser.add_argument("--master", help="Spark master, when not launched by spark-submit")
     args = parser.parse_args(argv)
@@ -56,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
 
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(args.master, app_name=f"recallflow-{args.job}", **extra)
-    result = registry[args.job](spark, args.data_dir)
+    options = {"store": args.store} if args.store else {}
+    result = registry[args.job](spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

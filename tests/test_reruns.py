@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from recallflow.catalog.scheduled import refresh_warehouse
 from recallflow.operators.summaries import request_resolution
 from recallflow.plans import elt, load
 from recallflow.plans.cycle import CycleLayout, publish_once
@@ -87,3 +88,13 @@ def test_second_history_file_adds_only_its_own_traces(spark):
         sent = read_topic(spark, layout.topic).selectExpr("cast(key as string) key", "partition", "offset").collect()
         assert sorted(r.key for r in sent) == [str(i) for i in range(total)]
         assert len({(r.partition, r.offset) for r in sent}) == total
+
+
+def test_scheduled_refresh_goes_on_from_its_store(spark):
+    work = fresh_folder(spark, "scheduled")
+    for batches, loaded in ((("20240101_000000",), 3), ((), 0), (("20240102_000000", "20240103_000000"), 6)):
+        if batches:
+            trace(spark, *((1, "u", "x", b) for b in batches)).write.mode("append").parquet(f"{work}/practice_traces.parquet")
+        report = refresh_warehouse(spark, work).collect()
+        assert sum(r.status == "loaded" for r in report) == loaded
+    assert load.read_warehouse(spark, f"{work}/warehouse", load.ROUTES[0]).count() == 3
