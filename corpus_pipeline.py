@@ -28,16 +28,17 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose word n-grams largely agree."""
+    """The first document of each group whose word n-grams largely agree. Rows without an id are in no group and stay."""
     groups = similar_groups(docs, n=SIMILAR_WORDS, percent=SIMILAR_PERCENT)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    later = groups.where("doc_id <> component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each without the long passages that other documents hold too."""
-    kept = remove_repeated_passages(docs, plain=False).select("doc_id", "text")
-    columns = {"n_chars": F.char_length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return docs.drop("text").join(kept, "doc_id").withColumns(columns).select(docs.columns)
+    kept = remove_repeated_passages(docs, plain=False, whole_rows=True)
+    made = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return kept.select(*[made.get(c, F.col("source").getField(c)).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recallflow.llm.arrowtext import id_and_text, parts_for, row_slices, text_buffers
 
@@ -31,6 +32,7 @@ class Corpus:
 
     rows: DataFrame
     part_bits: int
+    whole_rows: DataFrame | None = None
 
     def ask(self, keys: Callable[[pa.Table], Iterator[np.ndarray]], width: int = 8) -> DataFrame:
         """Send each block's fingerprints to the parts; see :meth:`answers`."""
@@ -52,20 +54,29 @@ class Corpus:
 
         return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, ASKED)
 
-    def finish(self, answers: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def finish(self, answers: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
         """The result of each block from its documents and its last answers."""
 
         def both(table: pa.Table, known: pa.Table) -> pa.Table:
             return run(table, known)
 
-        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
+        rows = self.whole_rows or self.rows
+        return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
 
 
-def in_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES, part_bytes: int = PART_BYTES) -> Corpus:
+def in_blocks(
+    docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES, part_bytes: int = PART_BYTES, whole_rows: bool = False
+) -> Corpus:
+    """Deal the documents into blocks; with ``whole_rows`` the last step also gets each row's other columns as ``source``."""
     rows = id_and_text(docs, key, text)
     blocks = parts_for(rows, F.octet_length("text") + 16, block_bytes)
     bits = max(1, (-(-blocks * block_bytes // part_bytes)).bit_length())
-    return Corpus(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))), bits)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
+    if not whole_rows:
+        return Corpus(rows.select("*", block), bits)
+    others = F.struct(*[docs[c] for c in docs.columns if c != text]).alias("source")
+    carried = docs.select(docs[key].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"), others)
+    return Corpus(rows.select("*", block), bits, carried.select("*", block))
 
 
 def slices(table: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

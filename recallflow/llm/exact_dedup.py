@@ -77,16 +77,20 @@ def _fingerprints(docs: DataFrame, options: dict) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_bytes long, fingerprint long, text_sha256 string")
 
 
-def _chunks(members: DataFrame, chunk_bytes: int) -> DataFrame:
-    """One row per chunk of each normalised text."""
+def _chunks(members: DataFrame, options: dict) -> DataFrame:
+    """One row per chunk of each normalised text; a row whose fingerprint belongs to another text of its id has none."""
+    chunk_bytes = options.get("chunk_bytes", CHUNK_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Fingerprint(**options)
         for batch in batches:
             ids, sizes, prints = (batch[c].to_pylist() for c in ("doc_id", "n_bytes", "fingerprint"))
             rows: list[tuple] = []
             held = 0
             for i, text in enumerate(texts(batch["text"])):
                 lowered = text.lower()
+                if len(lowered) != sizes[i] or hasher.text(lowered) != prints[i]:
+                    continue
                 for at in range(0, len(lowered), chunk_bytes):
                     rows.append((ids[i], sizes[i], prints[i], at // chunk_bytes, lowered[at : at + chunk_bytes]))
                     held += chunk_bytes
@@ -112,7 +116,8 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
     input row: doc_id, keep_id (the largest doc_id of the group), group_size,
     kept, text_sha256 (of the lower-cased text). A null text counts as empty;
     empty texts are copies of each other. Repeated rows each count towards
-    group_size and share their fate. A row with a null key is never chosen to
+    group_size and share their fate; different texts of one id are judged
+    apart. A row with a null key is never chosen to
     stay unless its whole group has null keys. Other columns are ignored; an
     empty table gives no rows. ``options`` go to :class:`Fingerprint`.
     """
@@ -122,7 +127,7 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
     group = ["n_bytes", "fingerprint"]
     suspects = prints.groupBy(*group).agg(F.count("*").alias("n")).where("n > 1").drop("n")
     members = rows.join(prints.join(suspects, group).select("doc_id", *group).distinct(), "doc_id")
-    chunks = _chunks(members, options.get("chunk_bytes", CHUNK_BYTES))
+    chunks = _chunks(members, options)
     # Equal chunks meet in the partial aggregation of each task, so a large group sends one row per task and chunk.
     variants = chunks.groupBy(*group, "chunk_no", "chunk").agg(F.min("doc_id").alias("variant"))
     collided = variants.groupBy(*group, "chunk_no").count().where("count > 1").select(*group).distinct().checkpoint()
@@ -130,10 +135,10 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
         prints = prints.withColumn("variant", F.lit(None).cast("string"))
     else:
         apart = chunks.join(collided, group).join(variants, [*group, "chunk_no", "chunk"])
-        classes = apart.groupBy("doc_id").agg(
+        classes = apart.groupBy("doc_id", *group).agg(
             F.sort_array(F.collect_set(F.struct("chunk_no", "variant"))).cast("string").alias("variant")
         )
-        prints = prints.join(classes, "doc_id", "left")
+        prints = prints.join(classes, ["doc_id", *group], "left")
     prints = prints.withColumn("variant", F.coalesce("variant", F.lit("")))
     group = [*group, "variant"]
     groups = prints.groupBy(*group).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -145,10 +150,15 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies: of equal texts the one with the largest doc_id stays.
 
-    Rows that repeat an id leave one. Rows without an id go, as nothing later could refer to them.
+    Repeated rows leave one. Rows that share an id but not the text all stay; a
+    text that only rows without an id hold leaves one of them.
     """
-    kept = exact_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    row = {"_kept_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))}
+    text = F.sha2(F.translate(F.coalesce("text", F.lit("")), letters, letters.lower()), 256)
+    kept = exact_copies(docs).where("kept").withColumns(row).select("_kept_id", F.col("text_sha256").alias("_kept_text"))
+    same = ["_kept_id", "_kept_text"]
+    return docs.withColumns({**row, "_kept_text": text}).join(kept, same, "left_semi").dropDuplicates(same).select(docs.columns)
 
 
 def corpus_copies(spark: SparkSession, data_dir: str) -> DataFrame:

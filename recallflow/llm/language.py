@@ -63,8 +63,10 @@ def _escaped(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 
 def grow_trees(samples: dict[str, list[bytes]]) -> ContextTrees:
-    """Context trees of every language from its sample texts."""
+    """Context trees of every language from its sample texts; without any, a model that knows no language."""
     languages = sorted(samples)
+    if not languages:
+        return ContextTrees([], np.zeros(256, np.uint8), np.zeros((1, 1, 1), np.int32), np.zeros((1, 1, 0), np.float32))
     joined = {k: LOWER[np.frombuffer(b"   ".join([b"", *samples[k], b""]), np.uint8)] for k in languages}
     known = np.unique(np.concatenate([*joined.values(), np.array([32], np.uint8)]))
     width = len(known) + 1
@@ -101,7 +103,7 @@ def train(
 ) -> ContextTrees:
     """Fit on at most ``rows`` whole labelled texts of each language, each of at most ``longest`` bytes.
 
-    Rows without text or label take no part. Raises if none is left.
+    Rows without text or label take no part. If none is left, the model knows no language.
     """
     fit = docs.select(docs[key].alias("id"), docs[text].alias("text"), docs[label].alias("label"))
     fit = fit.where("text is not null and label is not null and octet_length(text) between 1 and " + str(longest))
@@ -111,8 +113,6 @@ def train(
     samples: dict[str, list[bytes]] = {}
     for row in fit.where(F.col("id").isin(wanted)).orderBy("label", "id", "text").toLocalIterator():
         samples.setdefault(row["label"], []).append(row["text"].encode())
-    if not samples:
-        raise ValueError("no labelled text to learn languages from")
     return grow_trees(samples)
 
 
@@ -121,7 +121,7 @@ def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: st
 
     ``score`` is the share of the predicted language when every language's
     code length is read as a probability. A text that is null or has no letter
-    is ``und`` with score 0. Ties go to the language first in the alphabet.
+    is ``und`` with score 0, and so is every text if no language was learned. Ties go to the language first in the alphabet.
     Repeated rows and null keys are scored like any other row; other columns
     are ignored; an empty table gives no rows.
     """
@@ -138,13 +138,20 @@ def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: st
 
 
 def drop_unidentified(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
-    """The table without the rows whose language :func:`identify` calls ``und``; all columns stay."""
+    """The table without the texts that have no language, as they are null or hold no letter; all columns stay.
+
+    A model that knows no language cannot reject one, so then every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = predictions(batch[text].cast(pa.string()), shared.value)
-            yield batch.filter(pa.array(names != UNKNOWN, pa.bool_()))
+            column = batch[text].cast(pa.string())
+            if shared.value.languages:
+                kept = predictions(column, shared.value)[0] != UNKNOWN
+            else:
+                kept = [x.is_valid and _has_letter(x.as_py()) for x in column]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
@@ -152,6 +159,8 @@ def drop_unidentified(docs: DataFrame, trees: ContextTrees, text: str = "text")
 def predictions(column: pa.Array, model: ContextTrees) -> tuple[np.ndarray, np.ndarray]:
     """The language and score of each text of a column."""
     names = np.array([*model.languages, UNKNOWN], object)
+    if not model.languages:
+        return np.repeat(names, len(column)), np.zeros(len(column))
     limit = max(1 << 14, (1 << 21) // len(model.languages))
     data, offsets = text_buffers(column)
     best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))

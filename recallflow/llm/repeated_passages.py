@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recallflow.llm.arrowtext import texts
 from recallflow.llm.blocks import Shared, answers, in_blocks, slices
@@ -81,7 +82,8 @@ class Passages:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = PASSAGE_WORDS, plain: bool = True, **sizes: int
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = PASSAGE_WORDS,
+    plain: bool = True, whole_rows: bool = False, **sizes: int,
 ) -> DataFrame:
     """Each document without the words of passages that also start anywhere else: doc_id, n_words, n_removed, text.
 
@@ -91,9 +93,10 @@ def remove_repeated_passages(
     that loses nothing keeps its text as it was. Null and empty texts have no
     words. Repeated rows repeat each other's passages. Null keys are allowed;
     other columns are ignored; an empty table gives no rows. Passages count as
-    equal when their 64-bit fingerprints are.
+    equal when their 64-bit fingerprints are. With ``whole_rows`` the columns
+    beside the text come back too, in the struct ``source``.
     """
-    corpus = in_blocks(docs, key, text, **sizes)
+    corpus = in_blocks(docs, key, text, whole_rows=whole_rows, **sizes)
     bits = corpus.part_bits
 
     def anchors(table: pa.Table) -> Iterator[np.ndarray]:
@@ -122,13 +125,15 @@ def remove_repeated_passages(
                     source = b" ".join(source.split())
                 kept.append(source)
         sizes_ = [np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in (counts, removed)]
-        return pa.table(
-            {"doc_id": table["doc_id"], "n_words": sizes_[0], "n_removed": sizes_[1], "text": pa.array(kept, pa.binary()).cast(pa.string())}
-        )
+        out = {"doc_id": table["doc_id"], "n_words": sizes_[0], "n_removed": sizes_[1], "text": pa.array(kept, pa.binary()).cast(pa.string())}
+        return pa.table(out | {"source": table["source"]} if whole_rows else out)
 
     near = answers(corpus.ask(anchors, 4), 4)
     repeated = answers(corpus.ask_again(near, suspects))
-    return corpus.finish(repeated, cut, "doc_id long, n_words long, n_removed long, text string")
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string")
+    if whole_rows:
+        schema.add(corpus.whole_rows.schema["source"])
+    return corpus.finish(repeated, cut, schema)
 
 
 def strip_corpus_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,8 @@ def similar_groups(
     smallest doc_id that links lead to, its own included. Words are separated by
     white space and compared after lower-casing A-Z. A text without words, or
     null, has an empty set and links with nothing. Repeated rows come back as
-    often as they came. A row with a null id is compared with nothing and gets
+    often as they came; different texts of one id are one document, which each
+    of them can link. A row with a null id is compared with nothing and gets
     a null group. Other columns are ignored; an empty table gives no rows.
     N-grams count as equal when their 64-bit fingerprints are.
     """
@@ -208,7 +209,7 @@ def similar_groups(
     same = ["n_shingles", "set_id"]
     reps = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"))
     chosen = reps.select(F.col("rep").alias("doc_id"))
-    rows = described.where("shingles is not null").join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = described.where("shingles is not null").join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", *same])
     rows = rows.withColumnRenamed("doc_id", "rep")
     # Every document that holds a rare n-gram meets the others in the block of the smallest one, its hub.
     held = rows.select("rep", F.explode("rare").alias("gram"))
