@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from recallflow.session import shared_root
 
 _POSITION_BITS = 33
+ROWS_PER_PIECE = 5_000_000
+
+
+def range_pieces(df: DataFrame, rows_per_piece: int = ROWS_PER_PIECE) -> int:
+    """How many range partitions hold the table at ``rows_per_piece`` rows each; at least the session's shuffle partitions.
+
+    Explicit range partitions are not split at run time, so their number has to grow with the table.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-df.count() // rows_per_piece))
 
 
 def number_globally(df: DataFrame, *order: str, name: str = "ordinal", partitions: int | None = None) -> DataFrame:
@@ -21,9 +31,8 @@ def number_globally(df: DataFrame, *order: str, name: str = "ordinal", partition
     table of one row per partition, small enough to broadcast whatever the
     data size.
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(df.sparkSession)
+    n = partitions or range_pieces(df)
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

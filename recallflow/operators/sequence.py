@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallflow.operators.ordinal import range_pieces
 from recallflow.session import shared_root
 
 
@@ -27,9 +28,8 @@ def previous_in_group(
     piece of the same group from a table with one row per piece. The range
     assignment is checkpointed so every branch sees the same pieces.
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(df.sparkSession)
+    n = partitions or range_pieces(df)
     fields = [order, *carry]
     ranged = (
         df.repartitionByRange(n, *keys, order).withColumn("_piece", F.spark_partition_id()).checkpoint(eager=True)

@@ -140,3 +140,14 @@ def test_staged_csv_without_schema_infers_types(spark, odd_traces):
     assert inferred.count() == history.count()
     assert dict(inferred.dtypes)["row_id"] in ("int", "bigint")
     assert sorted(r.user_id for r in inferred.collect()) == sorted(r.user_id.strip() for r in history.collect())
+
+
+def test_range_pieces_grow_with_the_table(spark):
+    from recallflow.operators.ordinal import number_globally, range_pieces
+
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(1000).select((F.col("id") * 37 % 1000).alias("v"))
+    assert range_pieces(df) == least
+    assert range_pieces(df, rows_per_piece=10) == max(least, 100)
+    assert range_pieces(df.limit(0)) == least
+    assert number_globally(df, "v").where("ordinal <> v").isEmpty()
