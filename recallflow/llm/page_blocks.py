@@ -7,8 +7,10 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
+# A self-closed svg has no closing tag, so it comes before the elements that are skipped up to theirs.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>"""
+    r"""|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
