@@ -7,11 +7,13 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
+# A quote opens a value only after an equals sign; anywhere else it is a character like any other.
+ATTRIBUTES = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))?+)*+"""
 # A self-closed svg has no closing tag, so it comes before the elements that are skipped up to theirs.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>"""
+    r"""<!--.*?(?:-->|\Z)|<svg\b""" + ATTRIBUTES + r"""(?<=/)>"""
     r"""|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    r"""|<(/?)([a-z][^\s/>]*)(""" + ATTRIBUTES + r""")>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
