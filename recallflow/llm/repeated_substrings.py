@@ -27,13 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallflow.llm.blocks import Shared, answers, in_blocks, pack, slices, unpack
+from recallflow.llm.blocks import Shared, answers, in_blocks, member, pack, slices, unpack
 from recallflow.llm.hashing import Sums
 from recallflow.sources.tables import read_table
 
 LENGTH = 50
-ASKED = "part long, block long, groups binary, ranks binary, owners binary"
-ANSWERED = "block long, part long, ranks binary, owners binary, mixed binary"
+# Questions: who has the same stretch, whose representative has several stretches, who has the same window.
+WHOLE, MIXED, SINGLE = range(3)
+ASKED = "kind long, part long, block long, ranks binary, values binary"
+ANSWERED = "block long, kind long, ranks binary, owners binary"
 NO_KEYS = np.zeros(0, np.uint64)
 NO_IDS = np.zeros(0, np.int64)
 
@@ -83,73 +85,68 @@ class Windows:
         return self.sums.stretches(self.at[windows], self.at[windows] + self.length)
 
 
-def two_earliest(groups: np.ndarray, ranks: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sorted by group and rank, with the two smallest owners of each rank."""
-    order = np.lexsort((owners, ranks, groups))
-    groups, ranks, owners = groups[order], ranks[order], owners[order]
-    same = (ranks[1:] == ranks[:-1]) & (groups[1:] == groups[:-1])
-    fresh = np.append(True, ~(same & (owners[1:] == owners[:-1])))[: len(order)]
-    groups, ranks, owners = groups[fresh], ranks[fresh], owners[fresh]
+def two_least(ranks: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted by rank, with the two smallest different values of each."""
+    order = np.lexsort((values, ranks))
+    ranks, values = ranks[order], values[order]
+    fresh = np.append(True, (ranks[1:] != ranks[:-1]) | (values[1:] != values[:-1]))[: len(order)]
+    ranks, values = ranks[fresh], values[fresh]
     third = np.zeros(len(ranks), bool)
-    third[2:] = (ranks[2:] == ranks[:-2]) & (groups[2:] == groups[:-2])
-    return groups[~third], ranks[~third], owners[~third]
+    third[2:] = ranks[2:] == ranks[:-2]
+    return ranks[~third], values[~third]
 
 
-def _questions(block: int, found: list[tuple[np.ndarray, ...]], bits: int, grouped: bool) -> pa.Table:
-    """A block's ranks for the parts; without groups, each rank is its own."""
-    columns = [np.concatenate([none, *x]) for none, x in zip((NO_KEYS, NO_KEYS, NO_IDS), zip(*found, strict=True), strict=False)]
-    groups, ranks, owners = two_earliest(*columns) if columns else (NO_KEYS, NO_KEYS, NO_IDS)
-    parts, starts = np.unique((groups >> np.uint64(64 - bits)).astype(np.int64), return_index=True)
-    split = [[pack(x) for x in np.split(c, starts[1:])][: len(parts)] for c in (ranks, owners)]
-    split.insert(0, [pack(x) for x in np.split(groups, starts[1:])][: len(parts)] if grouped else [None] * len(parts))
-    packed = [pa.array(x, pa.binary()) for x in split]
-    blocks = pa.array(np.full(len(parts), block, np.int64))
-    return pa.table([pa.array(parts), blocks, *packed], ["part", "block", "groups", "ranks", "owners"])
+def about_stretches(found: Windows, chosen: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """What to ask about stretches: which documents have the same one, and which stretches have the same representative."""
+    first, ranks = found.first[chosen], found.stretches(chosen)
+    return [(WHOLE, ranks, found.owner[first]), (MIXED, found.least[first], ranks.view(np.int64))]
 
 
-def _earliest(table: pa.Table) -> pa.Table:
-    """Each block's ranks that several documents have, with the earliest one, and whether their group has other ranks."""
-    sent = [unpack(x, "<u8") for x in table["ranks"]]
-    ranks, owners = np.concatenate(sent), np.concatenate([unpack(x, "<i8") for x in table["owners"]])
-    grouped = table["groups"][0].is_valid
-    groups = np.concatenate([unpack(x, "<u8") for x in table["groups"]]) if grouped else ranks
-    groups, ranks, owners = two_earliest(groups, ranks, owners)
-    fresh = np.append(True, (ranks[1:] != ranks[:-1]) | (groups[1:] != groups[:-1]))
-    first = np.flatnonzero(fresh)
-    several = np.diff(np.append(first, len(ranks))) > 1
-    names, owner, group = ranks[first], owners[first], groups[first]
-    alike = np.append(False, group[1:] == group[:-1])
-    mixed = alike | np.append(alike[1:], False)
-    useful = several | mixed
-    order = np.argsort(names[useful], kind="stable")
-    names, owner, mixed = names[useful][order], owner[useful][order], mixed[useful][order]
-    out = []
-    for asked in sent:
-        mine = np.unique(asked)
-        at = np.searchsorted(names, mine)
-        at = at[(at < len(names)) & (names[np.minimum(at, len(names) - 1)] == mine)] if len(names) else at[:0]
-        out.append((pack(names[at]), pack(owner[at]), pack(mixed[at])))
-    columns = [pa.array(c, pa.binary()) for c in zip(*out, strict=True)]
-    return pa.table([table["block"], table["part"], *columns], ["block", "part", "ranks", "owners", "mixed"])
+def questions(block: int, found: list[tuple[int, np.ndarray, np.ndarray]], bits: int) -> pa.Table:
+    """A block's ranks for the parts, each with at most two of its values."""
+    tables = []
+    for kind in {x[0] for x in found} or {WHOLE}:
+        mine = [x for x in found if x[0] == kind]
+        ranks, values = two_least(np.concatenate([NO_KEYS, *(x[1] for x in mine)]), np.concatenate([NO_IDS, *(x[2] for x in mine)]))
+        parts, starts = np.unique((ranks >> np.uint64(64 - bits)).astype(np.int64), return_index=True)
+        packed = [pa.array([pack(x) for x in np.split(c, starts[1:])][: len(parts)], pa.binary()) for c in (ranks, values)]
+        same = [pa.array(np.full(len(parts), x, np.int64)) for x in (kind, block)]
+        tables.append(pa.table([same[0], pa.array(parts), same[1], *packed], ["kind", "part", "block", "ranks", "values"]))
+    return pa.concat_tables(tables)
 
 
-class Earliest:
-    """The answers of one block: the earliest document for a rank."""
+def _several(table: pa.Table) -> pa.Table:
+    """Each block's ranks that have several values in all blocks, with the smallest one where it is a document."""
+    sent = [unpack(x, "<u8") for x in table["ranks"]]
+    ranks, values = two_least(np.concatenate(sent), np.concatenate([unpack(x, "<i8") for x in table["values"]]))
+    first = np.flatnonzero(np.append(ranks[1:] == ranks[:-1], False))
+    ranks, values = ranks[first], values[first]
+    chosen = [np.flatnonzero(member(ranks, np.unique(x))) for x in sent]
+    owners = [None if table["kind"][0].as_py() == MIXED else pack(values[x]) for x in chosen]
+    columns = [pa.array([pack(ranks[x]) for x in chosen], pa.binary()), pa.array(owners, pa.binary())]
+    out = pa.table([table["block"], table["kind"], *columns], ["block", "kind", "ranks", "owners"])
+    return out.filter(pa.array([bool(len(x)) for x in chosen], pa.bool_()))
 
-    def __init__(self, known: pa.Table):
-        kinds = (("ranks", "<u8"), ("owners", "<i8"), ("mixed", "?"))
-        columns = [np.concatenate([np.zeros(0, k), *(unpack(x, k) for x in known[c])]) for c, k in kinds]
-        order = np.argsort(columns[0], kind="stable")
-        self.ranks, self.owners, self.mixed = (c[order] for c in columns)
 
-    def look_up(self, ranks: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The earliest document and the mixed flag for each rank; its own document if nothing is known."""
+class Earliest:
+    """The answers of one block: the earliest document for a rank, and the representatives of several stretches."""
+
+    def __init__(self, known: pa.Table, kind: int):
+        kinds = known["kind"].to_numpy() if known.num_rows else NO_IDS
+        mine, mixed = known.filter(pa.array(kinds == kind)), known.filter(pa.array(kinds == MIXED))
+        ranks = np.concatenate([NO_KEYS, *(unpack(x, "<u8") for x in mine["ranks"])])
+        order = np.argsort(ranks, kind="stable")
+        self.ranks = ranks[order]
+        self.owners = np.concatenate([NO_IDS, *(unpack(x, "<i8") for x in mine["owners"])])[order]
+        self.mixed = np.sort(np.concatenate([NO_KEYS, *(unpack(x, "<u8") for x in mixed["ranks"])]))
+
+    def look_up(self, ranks: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The earliest document for each rank; its own document if nothing is known."""
         if not len(self.ranks):
-            return own, np.zeros(len(own), bool)
+            return own
         at = np.searchsorted(self.ranks, ranks)
         at[at == len(self.ranks)] = 0
-        found = self.ranks[at] == ranks
-        return np.where(found, self.owners[at], own), found & self.mixed[at]
+        return np.where(self.ranks[at] == ranks, self.owners[at], own)
 
 
 def remove_repeated_substrings(
@@ -186,34 +183,31 @@ def remove_repeated_substrings(
         shared = Shared(known, bits, 4)
         for *_, found in windows(table) if known.num_rows and table.num_rows else ():
             chosen = np.flatnonzero(shared.has(found.least[found.first]))
-            first = found.first[chosen]
-            found_all.append((found.least[first], found.stretches(chosen), found.owner[first]))
-        return _questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits, True)
+            found_all += about_stretches(found, chosen)
+        return questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits)
 
     def settle(found: Windows, earliest: Earliest) -> tuple[np.ndarray, np.ndarray]:
         """Stretches that an earlier document holds, and those whose windows must be ranked one by one."""
         every = np.arange(len(found.first))
         own = found.owner[found.first]
-        owner, mixed = earliest.look_up(found.stretches(every), own)
-        return every[owner < own], every[mixed & (owner == own)]
+        owner = earliest.look_up(found.stretches(every), own)
+        return every[owner < own], every[member(found.least[found.first], earliest.mixed) & (owner == own)]
 
     def single(table: pa.Table, known: pa.Table) -> pa.Table:
         found_all = []
-        earliest = Earliest(known)
+        earliest = Earliest(known, WHOLE)
         for *_, found in windows(table) if known.num_rows and table.num_rows else ():
             chosen = found.members(settle(found, earliest)[1])
-            ranks = found.ranks(chosen)
-            found_all.append((ranks, ranks, found.owner[chosen]))
-        return _questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits, False)
+            found_all.append((SINGLE, found.ranks(chosen), found.owner[chosen]))
+        return questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits)
 
     def cut(table: pa.Table, known: pa.Table) -> pa.Table:
-        last_round = known["single"].to_numpy() if known.num_rows else np.zeros(0, bool)
-        whole, alone = Earliest(known.filter(pa.array(~last_round))), Earliest(known.filter(pa.array(last_round)))
+        whole, alone = Earliest(known, WHOLE), Earliest(known, SINGLE)
         sizes_, removed, spans, kept = [], [], [], []
         for _, _, data, offsets, found in windows(table):
             gone, open_ = settle(found, whole)
             windows_ = found.members(open_)
-            owner, _ = alone.look_up(found.ranks(windows_), found.owner[windows_])
+            owner = alone.look_up(found.ranks(windows_), found.owner[windows_])
             windows_ = np.concatenate([found.members(gone), windows_[owner < found.owner[windows_]]])
             depth = np.zeros(len(data) + 1, np.int64)
             starts = found.at[windows_]
@@ -237,13 +231,12 @@ def remove_repeated_substrings(
 
     def again(known: DataFrame, run) -> DataFrame:
         asked = corpus.rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(run, ASKED)
-        return asked.groupBy("part").applyInArrow(_earliest, ANSWERED)
+        return asked.groupBy("kind", "part").applyInArrow(_several, ANSWERED)
 
     repeated = answers(corpus.ask(half, 4), 4)
     whole = again(repeated, stretches)
     alone = again(whole, single)
-    last = whole.withColumn("single", F.lit(False)).unionByName(alone.withColumn("single", F.lit(True)))
-    return corpus.finish(last, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return corpus.finish(whole.unionByName(alone), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def strip_corpus_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
