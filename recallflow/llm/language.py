@@ -103,15 +103,28 @@ def train(
 ) -> ContextTrees:
     """Fit on at most ``rows`` whole labelled texts of each language, each of at most ``longest`` bytes.
 
-    Rows without text or label take no part. If none is left, the model knows no language.
+    A language that has only longer texts is learned from its shortest ones, as
+    many as fit into ``rows * longest`` bytes, and at least one. Rows without text
+    or label take no part. If none is left, the model knows no language.
     """
     fit = docs.select(docs[key].alias("id"), docs[text].alias("text"), docs[label].alias("label"))
-    fit = fit.where("text is not null and label is not null and octet_length(text) between 1 and " + str(longest))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = fit.select("id", "label").withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
-    wanted = [r["id"] for r in chosen.select("id").distinct().collect()]
+    fit = fit.where("text is not null and label is not null and octet_length(text) > 0").withColumn("size", F.octet_length("text"))
+    # Texts within the bound come first, in the order of their hashes; longer ones follow by size.
+    order = Window.partitionBy("label").orderBy(F.greatest("size", F.lit(longest)), F.xxhash64("id"), "id")
+    chosen = fit.select("id", "label", "size").withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
+    wanted, left, longer = set(), {}, set()
+    for name, n_bytes, row_id in chosen.orderBy("label", "n").select("label", "size", "id").collect():
+        if n_bytes <= longest:
+            left[name] = 0
+        elif n_bytes <= left.get(name, n_bytes):
+            left[name] = left.get(name, rows * longest) - n_bytes
+            longer.add(name)
+        else:
+            continue
+        wanted.add(row_id)
+    fit = fit.where(F.col("id").isin(list(wanted)) & ((F.col("size") <= longest) | F.col("label").isin(list(longer))))
     samples: dict[str, list[bytes]] = {}
-    for row in fit.where(F.col("id").isin(wanted)).orderBy("label", "id", "text").toLocalIterator():
+    for row in fit.orderBy("label", "id", "text").toLocalIterator():
         samples.setdefault(row["label"], []).append(row["text"].encode())
     return grow_trees(samples)
 
