@@ -2,8 +2,9 @@ r"""Chat formatting that is checked by reading the result back.
 
 A turn is written as ``### role: text``, a line end and ``</turn>``. Every turn
 is parsed again as soon as it is written. If the parser does not give back the
-same role and text, the control strings inside the text get a backslash and the
-turn is tried again. The parser takes one backslash off a control string, so
+same role and text, or the text holds a bare control string that could be taken
+for a turn mark, its control strings get a backslash and the turn is tried
+again. The parser takes one backslash off a control string, so
 ``\### `` in a source text comes back as it was.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 
 OPEN, CLOSE = "### ", "\n</turn>\n"
 CONTROL = re.compile(r"(\\*)(### |</turn>)")
+BARE = re.compile(r"(?<!\\)(?:### |</turn>)")
 ESCAPED = re.compile(r"\\(\\*)(### |</turn>)")
 TURN = re.compile(r"### ([^:\n]*): (.*?)\n</turn>\n", re.DOTALL)
 TRAINED_ROLES = ("assistant",)
@@ -42,7 +44,7 @@ def write_turn(role: str, text: str) -> str:
     for body in (text, CONTROL.sub(r"\\\1\2", text)):
         formatted = f"{OPEN}{name}: {body}{CLOSE}"
         try:
-            if [turn[:2] for turn in parse(formatted)] == [(role, text)]:
+            if [turn[:2] for turn in parse(formatted)] == [(role, text)] and not BARE.search(body):
                 return formatted
         except ValueError:
             continue
