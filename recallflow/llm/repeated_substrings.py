@@ -1,21 +1,21 @@
-"""Removal of byte strings that an earlier document already holds, by distributed prefix doubling.
+"""Removal of byte strings that an earlier document already holds, by fingerprints of windows.
 
-Every place of every text is ranked by the bytes that follow it, at a length
-that doubles until it reaches the wanted one. Fingerprints serve as ranks: two
-places have the same rank when they agree over the length, and the ranks of
-neighbouring places join into the rank at twice the length. Each round sorts
-the ranks that are left across the cluster and drops the places found unique.
+A window is a string of the wanted length at any place of a text. Windows are
+equal when their fingerprints are; these come straight from running sums over
+the text. Sorting one fingerprint for every place, as prefix doubling does with
+ranks, would move several times the corpus, so three steps narrow them down:
 
-Three rounds do this without sorting every place of the corpus:
-
-1. At half the length, each window of the wanted length is represented by the
-   smallest rank inside it. Equal windows agree on it, and neighbouring windows
-   share it, so one place in thirteen is sorted.
+1. Each window is represented by the smallest fingerprint of half the length
+   inside it. Equal windows agree on it, and neighbouring windows share it, so
+   about one place in thirteen is sorted.
 2. Windows in a row with the same, repeated representative form one stretch,
-   ranked as a whole. The earliest document with the same stretch settles all
-   its windows.
+   fingerprinted as a whole. The earliest document with the same stretch settles
+   all its windows. Stretches are dealt by their own fingerprint, so a phrase
+   with many surroundings is spread over all parts.
 3. Where different stretches have one representative, the windows of their
-   earliest documents are ranked one by one at the full length.
+   earliest documents are compared one by one.
+
+Below, a rank is a fingerprint by which places are sorted and compared.
 """
 
 from __future__ import annotations
