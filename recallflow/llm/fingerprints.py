@@ -1,7 +1,7 @@
 """Fingerprints of documents from closed syncmers, to tell how much two texts share.
 
 A text is read as short pieces: up to four characters of a word, or one letter
-of a script that is written without spaces. Of every run of six pieces, the
+of a script that is mostly written without spaces. Of every run of six pieces, the
 inner pairs of pieces are ranked by hash; the run is an anchor if its smallest
 pair is its first or its last. That depends on the run alone, so a passage
 yields the same anchors in whatever text it stands, and one is found in every
@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from recallflow.operators.ordinal import number_globally
 from recallflow.sources.tables import read_table
 
-# Scripts without spaces between words give one piece a letter.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-PIECE = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,4}}"
+# From U+0E00 (Thai) on, most scripts are written without spaces between words: there each letter is a piece.
+PIECE = r"[!-\u0DFF]{1,4}|\S"
 RUN, INNER = 6, 2
 KEPT = 64
 SLICE = 1 << 20
@@ -113,12 +112,13 @@ def likeness(left: Column, right: Column) -> Column:
     length = F.greatest(*[F.array_max(F.transform(x, lambda v: v.bitwiseAND((1 << PLACE_BITS) - 1))) for x in (left, right)])
 
     def share(found: Column) -> Column:
-        def in_line(shared: Column) -> Column:
-            usual = F.get(shared, F.floor(F.size(shared) / 2).cast("int"))
-            return F.size(F.filter(shared, lambda x: F.abs(x - usual) <= F.floor(length / 4) + 1))
-
         shared = F.sort_array(F.filter(found, lambda x: x != apart))
-        return _let(shared, in_line) / F.size(found)
+        usual = lambda s: F.get(s, F.floor(F.size(s) / 2).cast("int"))
+        near = lambda s: _let(F.struct(usual(s).alias("usual"), (F.floor(length / 4) + 1).alias("reach")), lambda t: in_line(s, t))
+        return _let(shared, near) / F.size(found)
+
+    def in_line(shared: Column, terms: Column) -> Column:
+        return F.size(F.filter(shared, lambda x: F.abs(x - terms["usual"]) <= terms["reach"]))
 
     both = F.sort_array(F.concat(F.transform(left, lambda x: x * 2), F.transform(right, lambda x: x * 2 + 1)))
     return _let(_let(both, gaps), share)
@@ -147,9 +147,12 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     links = ordered.withColumn("before", F.pmod(F.col("ordinal") - 1, F.lit(total))).join(neighbour, "before")
 
     rows = rows.withColumn("print", fingerprint(F.col("text")))
-    given = rows.withColumnsRenamed({"id": "next_id", "mark": "next_mark"})
-    heads = given.join(links, ["next_id", "next_mark"]).select("id", "mark", F.substring("text", F.lit(1), F.col("third")).alias("head"), F.col("print").alias("next"))
-    heads = heads.groupBy("id", "mark").agg(F.first("head").alias("head"), F.first("next").alias("next"))
+    # Both joins deal the same columns of the documents by the same keys, so Spark prints and shuffles every text once.
+    links = links.withColumnsRenamed({"id": "for_id", "mark": "for_mark"})
+    to_next = (rows["id"] == links["next_id"]) & (rows["mark"] == links["next_mark"])
+    head = F.substring("text", F.lit(1), F.col("third"))
+    heads = rows.join(links, to_next).groupBy(F.col("for_id").alias("id"), F.col("for_mark").alias("mark"))
+    heads = heads.agg(F.first(head).alias("head"), F.first("print").alias("next"))
     size = F.char_length("text")
     kept = F.substring("text", F.lit(1), size - F.floor(size / 3).cast("int"))
     edited = rows.join(heads, ["id", "mark"]).withColumn("edited", F.concat(kept, F.col("head")))
