@@ -66,6 +66,11 @@ def _name(node: Column, text: Column, place: Column, letters: int) -> Column:
     return F.xxhash64("back", node, F.substring(text, place + 1, F.lit(letters)), F.col("size") - place <= letters)
 
 
+def _at_places(walks: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row per walk and place from ``first`` to ``last``; none if there is no such place."""
+    return walks.where(first <= last).withColumn("place", F.explode(F.sequence(first, last)))
+
+
 def _edges(walks: DataFrame, first: Column, letters: int, passed: int, arriving: bool) -> DataFrame:
     """Edges of the trie from all nodes at ``first`` or deeper that read ``letters`` after ``passed`` free ones.
 
@@ -73,7 +78,7 @@ def _edges(walks: DataFrame, first: Column, letters: int, passed: int, arriving:
     """
     place, text = F.col("place"), F.col("text")
     ends = F.col("size") - place - passed <= letters
-    rows = walks.withColumn("place", F.explode(F.sequence(first, F.col("size") - passed))).where(ends == F.lit(arriving))
+    rows = _at_places(walks, first, F.col("size") - passed).where(ends == F.lit(arriving))
     node = text if arriving else F.substring(text, F.lit(1), place + passed + letters)
     edge = _name(F.substring(text, F.lit(1), place), text, place + passed, letters).alias("edge")
     if arriving:
@@ -93,7 +98,7 @@ def neighbours(words: DataFrame) -> DataFrame:
     # The edit: the walk passes one letter. Joined with an edge that passes one too, it replaces the letter; with a
     # straight edge it deletes it. Of equal letters in a row only the word's last may go, as the others leave the same word.
     here, after, before = (F.substring(text, place + i, F.lit(1)) for i in (1, 2, 0))
-    gaps = walks.withColumn("place", F.explode(F.sequence("middle", size - 1)))
+    gaps = _at_places(walks, F.col("middle"), size - 1)
     gaps = gaps.select(
         "back", "text", "n", "size", (place + 1).alias("place"), F.substring(text, F.lit(1), place).alias("node"),
         (here != F.when(F.col("back"), before).otherwise(after)).alias("may_go"),
