@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from recallflow.catalog import listing, model, scheduled, storage, stream, traces
+from recallflow.catalog import forecast, listing, model, scheduled, storage, stream, traces
 
-MODULES = (traces, listing, model, scheduled, storage, stream)
+MODULES = (traces, listing, model, forecast, scheduled, storage, stream)
 
 
 def jobs() -> dict:

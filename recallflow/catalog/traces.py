@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recallflow.functions.formatting import recall_text
 from recallflow.functions.ratios import accuracy_rate
 from recallflow.functions.split import held_out
-from recallflow.operators import dedup, difficulty, features, ranking, summaries
+from recallflow.operators import adjusted, dedup, difficulty, features, ranking, summaries
 from recallflow.sources.tables import read_requests, read_traces
 
 DEFAULT_AS_OF = ranking.DEFAULT_AS_OF
@@ -312,6 +312,11 @@ FROM review_requests r LEFT JOIN w ON r.user_id = w.user_id
 """
 
 
+def adjusted_word_difficulty(spark: SparkSession, data_dir: str, ridge: float = 1.0) -> DataFrame:
+    """Each word's recall as an average learner would have it, beside its plain mean."""
+    return adjusted.adjusted_word_difficulty(read_traces(spark, data_dir), ridge)
+
+
 def trace_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every trace into a clean table and a quarantine table (with the
     broken rule), and return each trace's verdict as read back from both."""
