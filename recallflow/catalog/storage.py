@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from recallflow.functions.messages import decode_messages, encode_messages
 from recallflow.operators.features import learner_history, training_features
-from recallflow.plans import elt, merge, producer
+from recallflow.plans import elt, erase, load, merge, producer
 from recallflow.schema import LEARNER_HISTORY_SCHEMA, RAW_TRACE_SCHEMA, TRAINING_SCHEMA, TRACE_FIELDS
 from recallflow.session import fresh_folder
-from recallflow.sources import raw
+from recallflow.sources import days, raw
 from recallflow.sources.files import read_staged_csv, write_csv
 from recallflow.sources.tables import read_messages, read_traces
 from recallflow.sources.topic import Topic, publish
@@ -37,6 +37,16 @@ def raw_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_BATCH_WRITE_SQL = "SELECT batch_stamp, count(*) AS rows FROM practice_traces GROUP BY batch_stamp"
 
 
+def compact_raw_batches(spark: SparkSession, data_dir: str, target_bytes: int = days.TARGET_BYTES) -> DataFrame:
+    """Store every batch on its own, merge them into daily files and count what each day holds afterwards."""
+    root = fresh_folder(spark, "raw")
+    raw.write_batches(read_traces(spark, data_dir), root)
+    before = days.day_sizes(spark, root).select("day", F.col("files").alias("files_before")).checkpoint()
+    days.compact_days(spark, root, target_bytes)
+    after = days.day_sizes(spark, root).withColumnRenamed("files", "files_after")
+    return after.join(before, "day").select("day", "batches", "rows", "files_before", "files_after")
+
+
 def raw_batch_scan(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
     """One raw batch (default: the newest); the stamp filter reaches the scan."""
     traces = read_traces(spark, data_dir)
@@ -158,6 +168,20 @@ FROM practice_traces GROUP BY batch_stamp
 """
 
 
+def erase_learner(spark: SparkSession, data_dir: str, learners: list[str] | None = None) -> DataFrame:
+    """Store, transform and load all traces, then erase learners from all of it (default: the most active one)."""
+    traces = read_traces(spark, data_dir)
+    if learners is None:
+        busiest = traces.where("user_id is not null").groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
+        learners = [busiest["user_id"]] if busiest else []
+    work = fresh_folder(spark, "erase")
+    raw_root, layout = f"{work}/raw", elt.StagedLayout(f"{work}/staged")
+    raw.write_batches(traces, raw_root)
+    elt.refresh_new_batches(spark, traces, layout)
+    load.load_warehouse(spark, layout, f"{work}/warehouse").collect()
+    return erase.erase_learners(spark, learners, raw_root, layout, f"{work}/warehouse")
+
+
 def _first_then_rest(traces: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = traces.agg(F.min("batch_stamp")).first()[0]
     return traces.where(F.col("batch_stamp") == F.lit(first)), traces
