@@ -12,30 +12,37 @@ from pyspark.sql import types as T
 
 from recallflow.operators.summaries import trace_validation
 from recallflow.schema import RAW_TRACE_SCHEMA
-from recallflow.sources.raw import read_batches, write_batches
+from recallflow.session import list_names
+from recallflow.sources.raw import empty_batches, read_batches, write_batches
 
 
 def split_valid(traces: DataFrame, clean: str, quarantine: str) -> None:
     """Write valid traces to ``clean`` and invalid ones, with their reason, to ``quarantine``.
 
-    The rules are evaluated once: the flagged rows are persisted for both writes.
+    The rules are evaluated once: the flagged rows are persisted for both
+    writes. A batch that was validated before loses its old rows in both tables,
+    even where none of its rows is left of that kind.
     """
     flagged = trace_validation(traces).persist()
-    # A row without an id in both tables for each batch: a batch that is validated
-    # again replaces its old rows there, even if none is left of a kind.
-    batches = traces.select("batch_stamp").distinct()
     try:
         valid = flagged.where(F.col("valid")).select(*RAW_TRACE_SCHEMA.fieldNames())
-        write_batches(valid.unionByName(batches, allowMissingColumns=True), clean)
         broken = flagged.where(~F.col("valid")).select(*RAW_TRACE_SCHEMA.fieldNames(), "reason")
-        write_batches(broken.unionByName(batches, allowMissingColumns=True), quarantine)
+        checked = _stamps(flagged)
+        for rows, table in ((valid, clean), (broken, quarantine)):
+            known = {name.split("=", 1)[1] for name in list_names(traces.sparkSession, f"{table}/batch_stamp=*")}
+            write_batches(rows, table)
+            empty_batches(rows, table, (known & checked) - _stamps(rows))
     finally:
         flagged.unpersist()
 
 
+def _stamps(rows: DataFrame) -> set[str]:
+    return {r[0] for r in rows.select("batch_stamp").distinct().collect()}
+
+
 def read_verdicts(spark: SparkSession, clean: str, quarantine: str) -> DataFrame:
     """row_id, batch_stamp, valid and reason of every trace in the two tables."""
     valid = read_batches(spark, clean).withColumn("reason", F.lit(None).cast("string"))
     broken = read_batches(spark, quarantine, T.StructType([*RAW_TRACE_SCHEMA.fields, T.StructField("reason", T.StringType())]))
     both = valid.withColumn("valid", F.lit(True)).unionByName(broken.withColumn("valid", F.lit(False)))
-    return both.where("row_id is not null").select("row_id", "batch_stamp", "valid", "reason")
+    return both.select("row_id", "batch_stamp", "valid", "reason")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from recallflow.catalog import storage
-from recallflow.plans import elt, erase, load
+from recallflow.plans import elt, erase, load, quality
 from recallflow.schema import RAW_TRACE_SCHEMA
 from recallflow.session import fresh_folder
 from recallflow.sources import days, rewrite
@@ -143,3 +143,35 @@ def test_erased_learner_is_gone_from_every_store(spark, monkeypatch, merged):
     elt.refresh_new_batches(spark, kept.unionByName(late), places[1])
     load.load_warehouse(spark, places[1], places[2]).collect()
     assert {r.user_id for r in load.read_warehouse(spark, places[2], load.ROUTES[1]).collect()} == {"b", "b ", "c", None}
+
+
+def test_text_with_line_breaks_reaches_the_warehouse(spark):
+    texts = ["a\nb", "a\rb", "c\r\nd", 'say "x", \\"y\\"', "back\\", " lead ", "\n", "ü,;"]
+    traces = made_up(spark, [(i, text, f"2024010{1 + i % 2}_000000") for i, text in enumerate(texts)])
+    traces = traces.withColumn("lexeme_string", traces.user_id)
+    found = everything(spark, *stores(spark, traces))
+    assert [sum(c.values()) for c in found] == [len(texts)] * 8
+    for history in found[4:6]:
+        assert {(r[0], r[1]) for r in history} == set(enumerate(texts))
+
+
+def test_one_bad_batch_keeps_no_other_out(spark):
+    traces = made_up(spark, [(i, "u", f"2024010{i}_000000") for i in range(1, 6)])
+    work = fresh_folder(spark, "load")
+    layout = elt.StagedLayout(f"{work}/staged", "parquet")
+    elt.refresh_new_batches(spark, traces, layout)
+    spark.range(3).selectExpr("'no number' as row_id").write.mode("overwrite").parquet(f"{layout.folder('app_data')}/batch_stamp=20240103_000000")
+    report = load.load_warehouse(spark, layout, f"{work}/warehouse").collect()
+    failed = [(r.route, r.batch_stamp) for r in report if r.status == "failed"]
+    assert failed == [("database", "20240103_000000")]
+    assert sum(r.status == "loaded" for r in report) == 14
+
+
+def test_validated_tables_hold_only_traces(spark):
+    work = fresh_folder(spark, "validation")
+    clean, quarantine = f"{work}/clean", f"{work}/quarantine"
+    quality.split_valid(made_up(spark, [(1, "u", "b1"), (2, None, "b2"), (3, "u", "b2")]), clean, quarantine)
+    stored = lambda table: sorted(r.row_id for r in spark.read.parquet(table).collect())
+    assert stored(clean) == [1, 3] and stored(quarantine) == [2]
+    quality.split_valid(made_up(spark, [(2, "u", "b2"), (3, "u", "b2")]), clean, quarantine)
+    assert stored(clean) == [1, 2, 3] and stored(quarantine) == []
