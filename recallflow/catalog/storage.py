@@ -182,21 +182,19 @@ def erase_learner(spark: SparkSession, data_dir: str, learners: list[str] | None
     return erase.erase_learners(spark, learners, raw_root, layout, f"{work}/warehouse")
 
 
-def _first_then_rest(traces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    first = traces.agg(F.min("batch_stamp")).first()[0]
-    return traces.where(F.col("batch_stamp") == F.lit(first)), traces
+def _merged(spark: SparkSession, data_dir: str, kind: merge.StateKind) -> merge.StateTable:
+    """A state table to which the first batch, then all others, then the first again (skipped) were merged."""
+    traces = read_traces(spark, data_dir)
+    table = merge.StateTable(fresh_folder(spark, "state"), kind)
+    first = traces.where(F.col("batch_stamp") == F.lit(traces.agg(F.min("batch_stamp")).first()[0]))
+    for rows in (first, traces, first):
+        merge.merge_batches(rows, table)
+    return table
 
 
 def word_difficulty_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold batches into a stored per-word table: the first batch, then all
-    the others, then the first again (skipped); read the table back."""
-    traces = read_traces(spark, data_dir)
-    table = merge.StateTable(fresh_folder(spark, "word-state"), merge.DIFFICULTY_STATE_SCHEMA)
-    first, everything = _first_then_rest(traces)
-    merge.merge_word_difficulty(spark, first, table)
-    merge.merge_word_difficulty(spark, everything, table)
-    merge.merge_word_difficulty(spark, first, table)
-    return merge.read_word_difficulty(spark, table)
+    """All-time word difficulty from a stored table that batches are merged into."""
+    return merge.read_word_difficulty(spark, _merged(spark, data_dir, merge.WORD_DIFFICULTY))
 
 
 WORD_DIFFICULTY_MERGE_SQL = """
@@ -209,14 +207,8 @@ FROM practice_traces GROUP BY lexeme_string
 
 
 def learner_word_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert batches into the stored latest-trace-per-word table and read it back."""
-    traces = read_traces(spark, data_dir)
-    table = merge.StateTable(fresh_folder(spark, "pair-state"), merge.PAIR_STATE_SCHEMA)
-    first, everything = _first_then_rest(traces)
-    merge.upsert_latest_traces(spark, first, table)
-    merge.upsert_latest_traces(spark, everything, table)
-    merge.upsert_latest_traces(spark, first, table)
-    return merge.read_latest_traces(spark, table)
+    """Each learner's latest trace per word from a stored table that batches are merged into."""
+    return merge.read_latest_traces(spark, _merged(spark, data_dir, merge.LATEST_TRACES))
 
 
 LEARNER_WORD_STATE_MERGE_SQL = """

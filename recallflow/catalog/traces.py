@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recallflow.functions.formatting import recall_text
 from recallflow.functions.ratios import accuracy_rate
 from recallflow.functions.split import held_out
-from recallflow.operators import adjusted, dedup, difficulty, features, ranking, summaries
+from recallflow.operators import adjusted, backtest, dedup, difficulty, features, ranking, summaries
 from recallflow.sources.tables import read_requests, read_traces
 
 DEFAULT_AS_OF = ranking.DEFAULT_AS_OF
@@ -317,6 +317,35 @@ def adjusted_word_difficulty(spark: SparkSession, data_dir: str, ridge: float =
     return adjusted.adjusted_word_difficulty(read_traces(spark, data_dir), ridge)
 
 
+DEFAULT_CUTOFF = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """How well learners later recalled the words they would have been recommended at ``cutoff``, against their other words."""
+    return backtest.recommendation_backtest(read_traces(spark, data_dir), int(cutoff.timestamp()))
+
+
+RECOMMENDATION_BACKTEST_SQL = """
+WITH once AS (
+  SELECT * FROM practice_traces QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY batch_stamp) = 1
+), known AS (
+  SELECT *, "timestamp" < 1709510400 AS past FROM once
+  WHERE user_id IS NOT NULL AND lexeme_id IS NOT NULL AND "timestamp" IS NOT NULL
+), first AS (
+  SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY user_id, lexeme_id, past ORDER BY row_id) = 1
+), scored AS (
+  SELECT user_id, lexeme_id, CAST(printf('%.2f', CAST(history_correct AS DOUBLE) / nullif(history_seen, 0)) AS DOUBLE) AS score
+  FROM first WHERE past
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score NULLS LAST, lexeme_id) AS place FROM scored
+)
+SELECT CAST(CASE WHEN place <= 10 THEN place ELSE 0 END AS INTEGER) AS rank, count(*) AS pairs,
+       count(f.row_id) AS practised_again, avg(f.p_recall) AS avg_recall
+FROM ranked r LEFT JOIN first f ON NOT f.past AND f.user_id = r.user_id AND f.lexeme_id = r.lexeme_id
+GROUP BY 1
+"""
+
+
 def trace_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every trace into a clean table and a quarantine table (with the
     broken rule), and return each trace's verdict as read back from both."""

@@ -1,17 +1,17 @@
-"""Incremental state tables maintained batch by batch.
-
-A state table lives in numbered versions ``<folder>/v=<n>/`` holding the state
-and the list of batches merged into it; a version counts once its
-``_COMMITTED`` marker exists. Merging reads the newest committed version,
-skips batches it already lists, folds in the rest and commits a new version,
-so a repeated or retried merge never counts a batch twice. Both merges below
-are order-independent (sums, and "the highest row_id wins"), so folding
-several new batches in one job gives the same table as folding them one at a
-time.
+"""State tables kept up to date batch by batch, without reading old batches or rewriting old state.
+
+A state table is a list of parts, ``<folder>/v=<n>/``. Each holds the state of
+the batches that one merge added, and their stamps; a part counts once it is
+marked complete. Readers combine the parts. Now and then, after as many merges as
+a reader should combine, they are combined into one whole, from which readers
+start. A batch that a part already lists is skipped, so a repeated or retried
+merge never counts it twice. How states combine (sums, maxima, "the highest
+row_id wins") does not depend on the order of the batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,111 +21,121 @@ from pyspark.sql import types as T
 from recallflow.operators.dedup import PAIR_TRACE_COLUMNS
 from recallflow.operators.difficulty import difficulty_state, finish_difficulty, merge_difficulty_states
 from recallflow.schema import LEARNER_HISTORY_SCHEMA
-from recallflow.session import list_names
-
-MARKER = "_COMMITTED"
-DIFFICULTY_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("lexeme_string", T.StringType(), True),
-        T.StructField("recall_sum", T.DoubleType(), True),
-        T.StructField("recall_n", T.LongType(), True),
-        T.StructField("error_sum", T.DoubleType(), True),
-        T.StructField("error_n", T.LongType(), True),
-        T.StructField("seen_sum", T.LongType(), True),
-        T.StructField("seen_n", T.LongType(), True),
-    ]
+from recallflow.session import list_names, path_exists
+
+PART, WHOLE = "_PART", "_WHOLE"
+MOST_PARTS = 24
+
+
+def _latest_per_pair(traces: DataFrame) -> DataFrame:
+    """Each learner's newest trace of each word; copies of one trace resolve to the earliest batch."""
+    w = Window.partitionBy("user_id", "lexeme_id").orderBy(F.col("row_id").desc(), F.col("batch_stamp").asc())
+    ranked = traces.select(*PAIR_TRACE_COLUMNS, "batch_stamp").withColumn("_n", F.row_number().over(w))
+    return ranked.where("_n = 1").drop("_n")
+
+
+def _activity_per_pair(traces: DataFrame) -> DataFrame:
+    """Per learner and word: traces and the latest session time."""
+    known = traces.where("user_id is not null").groupBy("user_id", "lexeme_id")
+    return known.agg(F.count(F.lit(1)).alias("traces"), F.max("timestamp").alias("last_timestamp"))
+
+
+def _added_activity(state: DataFrame) -> DataFrame:
+    return state.groupBy("user_id", "lexeme_id").agg(F.sum("traces").alias("traces"), F.max("last_timestamp").alias("last_timestamp"))
+
+
+@dataclass(frozen=True)
+class StateKind:
+    """What a table keeps: its columns, how traces become state and how states combine."""
+
+    schema: T.StructType | str
+    start: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+
+
+WORD_DIFFICULTY = StateKind(
+    "lexeme_string string, recall_sum double, recall_n bigint, error_sum double, error_n bigint, seen_sum bigint, seen_n bigint",
+    difficulty_state,
+    merge_difficulty_states,
+)
+LATEST_TRACES = StateKind(
+    T.StructType([f for f in LEARNER_HISTORY_SCHEMA.fields if f.name in PAIR_TRACE_COLUMNS] + [T.StructField("batch_stamp", T.StringType())]),
+    _latest_per_pair,
+    _latest_per_pair,
 )
-# The latest trace per pair, with the batch it came from (ties between copies
-# of one trace go to the earliest batch, whatever order batches are merged in).
-PAIR_STATE_SCHEMA = T.StructType(
-    [f for f in LEARNER_HISTORY_SCHEMA.fields if f.name in PAIR_TRACE_COLUMNS]
-    + [T.StructField("batch_stamp", T.StringType(), True)]
+LEARNER_ACTIVITY = StateKind(
+    "user_id string, lexeme_id string, traces bigint, last_timestamp bigint", _activity_per_pair, _added_activity
 )
 
 
 @dataclass(frozen=True)
 class StateTable:
     folder: str
-    schema: T.StructType
-
-    def newest(self, spark: SparkSession) -> int | None:
-        versions = [int(n[2:]) for n in list_names(spark, f"{self.folder}/v=*") if _has_marker(spark, self.folder, n)]
-        return max(versions) if versions else None
-
-    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """(state, merged batch stamps) of the newest committed version."""
-        v = self.newest(spark)
-        if v is None:
-            return spark.createDataFrame([], self.schema), spark.createDataFrame([], "batch_stamp string")
-        base = f"{self.folder}/v={v}"
-        return spark.read.schema(self.schema).parquet(f"{base}/state"), spark.read.parquet(f"{base}/batches")
-
-    def commit(self, spark: SparkSession, state: DataFrame, batches: DataFrame) -> int:
-        v = (self.newest(spark) or 0) + 1
-        base = f"{self.folder}/v={v}"
+    kind: StateKind
+
+    def _versions(self, spark: SparkSession) -> list[tuple[int, bool]]:
+        """Complete parts in order, and whether each is a whole."""
+        numbers = sorted(int(name[2:]) for name in list_names(spark, f"{self.folder}/v=*"))
+        marked = lambda n, mark: path_exists(spark, f"{self.folder}/v={n}/{mark}/_SUCCESS")
+        return [(n, whole) for n in numbers if (whole := marked(n, WHOLE)) or marked(n, PART)]
+
+    def _current(self, spark: SparkSession) -> list[int]:
+        """The newest whole and the parts after it."""
+        versions = self._versions(spark)
+        start = max((i for i, (_, whole) in enumerate(versions) if whole), default=0)
+        return [n for n, _ in versions[start:]]
+
+    def _read(self, spark: SparkSession, what: str, schema: T.StructType | str) -> DataFrame:
+        paths = [f"{self.folder}/v={n}/{what}" for n in self._current(spark)]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The state of all merged batches."""
+        return self.kind.combine(self._read(spark, "state", self.kind.schema))
+
+    def merged(self, spark: SparkSession) -> set[str]:
+        return {r[0] for r in self._read(spark, "batches", "batch_stamp string").collect()}
+
+    def _commit(self, spark: SparkSession, state: DataFrame, batches: list[str], mark: str) -> None:
+        versions = self._versions(spark)
+        base = f"{self.folder}/v={versions[-1][0] + 1 if versions else 1}"
         state.write.mode("overwrite").parquet(f"{base}/state")
-        batches.write.mode("overwrite").parquet(f"{base}/batches")
-        marker = spark.createDataFrame([(str(v),)], "version string").coalesce(1)
-        marker.write.mode("overwrite").text(f"{base}/{MARKER}")
-        return v
-
+        names = spark.createDataFrame([(b,) for b in batches], "batch_stamp string")
+        names.coalesce(1).write.mode("overwrite").parquet(f"{base}/batches")
+        spark.range(0).write.mode("overwrite").parquet(f"{base}/{mark}")
 
-def _has_marker(spark: SparkSession, folder: str, version_name: str) -> bool:
-    return bool(list_names(spark, f"{folder}/{version_name}/{MARKER}"))
+    def add(self, traces: DataFrame, batches: list[str], most_parts: int = MOST_PARTS) -> None:
+        """Add traces that make up exactly these batches, none of which was merged before."""
+        spark = traces.sparkSession
+        self._commit(spark, self.kind.start(traces), batches, PART)
+        if len(self._current(spark)) > most_parts:
+            self._commit(spark, self.read(spark), sorted(self.merged(spark)), WHOLE)
 
 
-def _new_batches(traces: DataFrame, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    stamps = traces.select("batch_stamp").distinct().join(merged, "batch_stamp", "left_anti").checkpoint(eager=True)
-    return traces.join(stamps, "batch_stamp", "left_semi"), stamps
+def merge_batches(traces: DataFrame, table: StateTable, most_parts: int = MOST_PARTS) -> int:
+    """Add the batches of ``traces`` that the table lacks; returns how many there were.
 
-
-def merge_word_difficulty(spark: SparkSession, traces: DataFrame, table: StateTable) -> int:
-    """Fold the not-yet-merged batches of ``traces`` into the per-word state.
-
-    Returns the number of batches merged (0 when all were merged before).
+    They are named in the filter, so a scan of partitioned traces opens no others.
     """
-    state, merged = table.read(spark)
-    rows, stamps = _new_batches(traces, merged)
-    count = stamps.count()
-    if count == 0:
-        return 0
-    combined = merge_difficulty_states(state, difficulty_state(rows))
-    table.commit(spark, combined, merged.unionByName(stamps))
-    return count
+    merged = table.merged(traces.sparkSession)
+    new = sorted({r[0] for r in traces.select("batch_stamp").distinct().collect()} - merged)
+    if new:
+        table.add(traces.where(F.col("batch_stamp").isin(new)), new, most_parts)
+    return len(new)
 
 
 def read_word_difficulty(spark: SparkSession, table: StateTable) -> DataFrame:
-    state, _ = table.read(spark)
-    return finish_difficulty(state)
-
+    """All-time difficulty per word string."""
+    return finish_difficulty(table.read(spark))
 
-def upsert_latest_traces(spark: SparkSession, traces: DataFrame, table: StateTable) -> int:
-    """Upsert the not-yet-merged batches into the latest-trace-per-word table.
 
-    A stored row is replaced only by a trace with a higher row_id, so a late
-    trace never overwrites a newer one; copies of one trace resolve to the
-    earliest batch.
-    """
-    state, merged = table.read(spark)
-    rows, stamps = _new_batches(traces, merged)
-    count = stamps.count()
-    if count == 0:
-        return 0
-    incoming = rows.select(*PAIR_TRACE_COLUMNS, "batch_stamp", F.lit(1).alias("_source"))
-    stored = state.select(*PAIR_TRACE_COLUMNS, "batch_stamp", F.lit(0).alias("_source"))
-    w = Window.partitionBy("user_id", "lexeme_id").orderBy(
-        F.col("row_id").desc(), F.col("batch_stamp").asc(), F.col("_source").asc()
-    )
-    best = (
-        stored.unionByName(incoming)
-        .withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") == 1)
-        .select(*PAIR_TRACE_COLUMNS, "batch_stamp")
-    )
-    table.commit(spark, best, merged.unionByName(stamps))
-    return count
+def read_latest_traces(spark: SparkSession, table: StateTable) -> DataFrame:
+    """Each learner's latest trace per word."""
+    return table.read(spark).select(*PAIR_TRACE_COLUMNS)
 
 
-def read_latest_traces(spark: SparkSession, table: StateTable) -> DataFrame:
-    state, _ = table.read(spark)
-    return state.select(*PAIR_TRACE_COLUMNS)
+def read_learner_activity(spark: SparkSession, table: StateTable) -> DataFrame:
+    """Per learner: traces, distinct words and the latest session time."""
+    return table.read(spark).groupBy("user_id").agg(
+        F.sum("traces").alias("traces"), F.count("lexeme_id").alias("words"), F.max("last_timestamp").alias("last_timestamp")
+    )

@@ -17,6 +17,7 @@ CASES = [
         "request_resolution", "trace_validation", "recall_format", "mastery_flag", "weakest_words",
         "review_schedule", "due_reviews", "train_test_split", "recall_mse", "prediction_sample",
         "table_preview", "review_load_by_day", "recommendation_payload", "learner_retention",
+        "recommendation_backtest",
     )
 ] + [
     (traces, name, sql)
