@@ -22,8 +22,8 @@ from recallflow.llm.hashing import words
 from recallflow.llm.page_blocks import ARTICLE_MARK, Block, made_up_page, read_blocks
 from recallflow.sources.tables import read_table
 
-PATH_SLOTS, WORD_SLOTS, HIDDEN = 160, 32, 16
-TRAINING_PAGES, STEPS, PAGES_A_STEP = 3000, 500, 48
+PATH_SLOTS, WORD_SLOTS, HIDDEN = 512, 32, 16
+TRAINING_PAGES, STEPS, PAGES_A_STEP = 5000, 700, 48
 CELLS = 60_000
 
 
@@ -72,7 +72,8 @@ class BlockLabeller:
         for way in ("ahead", "back"):
             gates = np.zeros(4 * HIDDEN, np.float32)
             gates[HIDDEN : 2 * HIDDEN] = 1
-            self.weights |= {f"{way}_in": draw(width, 4 * HIDDEN), f"{way}_state": draw(HIDDEN, 4 * HIDDEN), f"{way}_bias": gates}
+            # From zero, so that names that no training page has say nothing.
+            self.weights |= {f"{way}_in": np.zeros((width, 4 * HIDDEN), np.float32), f"{way}_state": draw(HIDDEN, 4 * HIDDEN), f"{way}_bias": gates}
 
     def _read(self, way: str, cells: np.ndarray, real: np.ndarray) -> list[tuple]:
         drive = cells @ self.weights[f"{way}_in"] + self.weights[f"{way}_bias"]
