@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ from recallflow.sources.tables import read_table
 UNKNOWN = "und"
 TRAINING_ROWS = 300
 TRAINING_BYTES = 100_000
+LANGUAGE_BYTES = 3_000_000
+# A text is foreign to all languages if plain bytes (8 bits each) are shorter than its best code by more than this many bits.
+FOREIGN_BITS = 64
 WORDLIKE = re.compile(r"[^\W\d_]")
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -99,30 +103,24 @@ def grow_trees(samples: dict[str, list[bytes]]) -> ContextTrees:
 
 def train(
     docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
-    rows: int = TRAINING_ROWS, longest: int = TRAINING_BYTES,
+    rows: int = TRAINING_ROWS, longest: int = TRAINING_BYTES, total: int = LANGUAGE_BYTES,
 ) -> ContextTrees:
-    """Fit on at most ``rows`` whole labelled texts of each language, each of at most ``longest`` bytes.
+    """Fit on at most ``rows`` whole labelled texts of each language that hold at most ``total`` bytes together.
 
-    A language that has only longer texts is learned from its shortest ones, as
-    many as fit into ``rows * longest`` bytes, and at least one. Rows without text
-    or label take no part. If none is left, the model knows no language.
+    Texts of at most ``longest`` bytes come first, then the shortest of the
+    others, so a language that has only long texts is learned too: from one text
+    at least, whatever its size. Rows without id, text or label take no part. If
+    none is left, the model knows no language.
     """
     fit = docs.select(docs[key].alias("id"), docs[text].alias("text"), docs[label].alias("label"))
-    fit = fit.where("text is not null and label is not null and octet_length(text) > 0").withColumn("size", F.octet_length("text"))
+    fit = fit.where("id is not null and label is not null and octet_length(text) > 0").withColumn("size", F.octet_length("text"))
     # Texts within the bound come first, in the order of their hashes; longer ones follow by size.
     order = Window.partitionBy("label").orderBy(F.greatest("size", F.lit(longest)), F.xxhash64("id"), "id")
     chosen = fit.select("id", "label", "size").withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
-    wanted, left, longer = set(), {}, set()
-    for name, n_bytes, row_id in chosen.orderBy("label", "n").select("label", "size", "id").collect():
-        if n_bytes <= longest:
-            left[name] = 0
-        elif n_bytes <= left.get(name, n_bytes):
-            left[name] = left.get(name, rows * longest) - n_bytes
-            longer.add(name)
-        else:
-            continue
-        wanted.add(row_id)
-    fit = fit.where(F.col("id").isin(list(wanted)) & ((F.col("size") <= longest) | F.col("label").isin(list(longer))))
+    chosen = chosen.withColumn("sum", F.sum("size").over(Window.partitionBy("label").orderBy("n")))
+    chosen = chosen.where((F.col("n") == 1) | (F.col("sum") <= total)).select("id", "label", "size")
+    # At most ``rows`` ids for each language.
+    fit = fit.join(F.broadcast(chosen), ["id", "label", "size"], "left_semi")
     samples: dict[str, list[bytes]] = {}
     for row in fit.orderBy("label", "id", "text").toLocalIterator():
         samples.setdefault(row["label"], []).append(row["text"].encode())
@@ -142,7 +140,7 @@ def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, score = predictions(batch["text"], shared.value)
+            names, score, _ = scored(batch["text"], shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
             )
@@ -150,33 +148,47 @@ def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: st
     return id_and_text(docs, key, text).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def drop_unidentified(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
-    """The table without the texts that have no language, as they are null or hold no letter; all columns stay.
+def drop_unidentified(
+    docs: DataFrame, trees: ContextTrees, text: str = "text", label: str | None = None, wanted: list[str] | None = None
+) -> DataFrame:
+    """The table without the texts whose language is unknown or not ``wanted``; all columns stay.
 
-    A model that knows no language cannot reject one, so then every text with a letter stays.
+    Unknown is the language of a text that is null or has no letter, and of one
+    that no learned language codes about as short as its plain bytes, as it
+    is in another language or script. A few foreign words are too little to tell.
+    Without ``wanted``, every learned language is. Where the column ``label`` is
+    null, it takes the predicted language. A model that knows no language cannot
+    reject one, so then every text with a letter stays, with its label.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch[text].cast(pa.string())
-            if shared.value.languages:
-                kept = predictions(column, shared.value)[0] != UNKNOWN
-            else:
-                kept = [x.is_valid and _has_letter(x.as_py()) for x in column]
+            if not shared.value.languages:
+                yield batch.filter(pa.array([x.is_valid and _has_letter(x.as_py()) for x in column], pa.bool_()))
+                continue
+            names, _, excess = scored(column, shared.value)
+            kept = (names != UNKNOWN) & (excess <= FOREIGN_BITS)
+            if wanted is not None:
+                kept &= np.isin(names.astype(str), wanted)
+            if label:
+                at = batch.schema.get_field_index(label)
+                filled = pc.coalesce(batch[label], pa.array(names, pa.string()).cast(batch[label].type))
+                batch = batch.set_column(at, batch.schema.field(at), filled)
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
 
-def predictions(column: pa.Array, model: ContextTrees) -> tuple[np.ndarray, np.ndarray]:
-    """The language and score of each text of a column."""
+def scored(column: pa.Array, model: ContextTrees) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The language and score of each text of a column, and by how many bits its code exceeds its plain bytes."""
     names = np.array([*model.languages, UNKNOWN], object)
     if not model.languages:
-        return np.repeat(names, len(column)), np.zeros(len(column))
+        return np.repeat(names, len(column)), np.zeros(len(column)), np.zeros(len(column))
     limit = max(1 << 14, (1 << 21) // len(model.languages))
     data, offsets = text_buffers(column)
-    best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
+    best, score, excess = np.full(len(column), len(names) - 1), np.zeros(len(column)), np.zeros(len(column))
     for first, last in row_slices(offsets, limit):
         filled = first + np.flatnonzero(np.diff(offsets[first : last + 1]))
         if not len(filled):
@@ -185,11 +197,12 @@ def predictions(column: pa.Array, model: ContextTrees) -> tuple[np.ndarray, np.n
         bits = _in_steps(model, part, offsets[filled] - offsets[first], limit)
         least = bits.min(1, keepdims=True)
         best[filled] = bits.argmin(1)
+        excess[filled] = least[:, 0] - 8 * np.diff(offsets)[filled]
         score[filled] = 1 / np.exp2(np.maximum(least - bits, -1000)).sum(1)
     for row, value in enumerate(column):
         if not value.is_valid or not _has_letter(value.as_py()):
             best[row], score[row] = len(names) - 1, 0
-    return names[best], score
+    return names[best], score, excess
 
 
 def _in_steps(model: ContextTrees, data: np.ndarray, starts: np.ndarray, limit: int) -> np.ndarray:

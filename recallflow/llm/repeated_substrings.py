@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallflow.llm.blocks import Shared, answers, in_blocks, member, pack, slices, unpack
-from recallflow.llm.hashing import Sums
+from recallflow.llm.hashing import Sums, mixed
 from recallflow.sources.tables import read_table
 
 LENGTH = 50
@@ -63,12 +63,14 @@ class Windows:
         self.at = np.arange(len(self.row)) + np.repeat(offsets[:-1] - np.cumsum(room) + room, room)
         self.owner = owners[self.row]
         if len(self.at):
-            self.least = sliding_min(self.sums.runs(half), length - half + 1)[self.at]
+            least = sliding_min(self.sums.runs(half), length - half + 1)[self.at]
         else:
-            self.least = NO_KEYS
+            least = NO_KEYS
         fresh = np.ones(len(self.at), bool)
-        fresh[1:] = (self.least[1:] != self.least[:-1]) | (self.row[1:] != self.row[:-1])
+        fresh[1:] = (least[1:] != least[:-1]) | (self.row[1:] != self.row[:-1])
         self.first = np.flatnonzero(fresh)
+        # Each stretch's representative. The smallest fingerprints are all low; mixed again, they fill all parts evenly.
+        self.least = mixed(least[self.first])
         self.last = np.append(self.first[1:], len(self.at)) - 1
 
     def stretches(self, chosen: np.ndarray) -> np.ndarray:
@@ -99,7 +101,7 @@ def two_least(ranks: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 def about_stretches(found: Windows, chosen: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """What to ask about stretches: which documents have the same one, and which stretches have the same representative."""
     first, ranks = found.first[chosen], found.stretches(chosen)
-    return [(WHOLE, ranks, found.owner[first]), (MIXED, found.least[first], ranks.view(np.int64))]
+    return [(WHOLE, ranks, found.owner[first]), (MIXED, found.least[chosen], ranks.view(np.int64))]
 
 
 def questions(block: int, found: list[tuple[int, np.ndarray, np.ndarray]], bits: int) -> pa.Table:
@@ -172,7 +174,7 @@ def remove_repeated_substrings(
 
     def half(table: pa.Table) -> Iterator[np.ndarray]:
         for *_, found in windows(table):
-            ranks, owners = found.least[found.first], found.owner[found.first]
+            ranks, owners = found.least, found.owner[found.first]
             order = np.lexsort((owners, ranks))
             ranks, owners = ranks[order], owners[order]
             fresh = np.append(True, (ranks[1:] != ranks[:-1]) | (owners[1:] != owners[:-1]))[: len(ranks)]
@@ -182,7 +184,7 @@ def remove_repeated_substrings(
         found_all = []
         shared = Shared(known, bits, 4)
         for *_, found in windows(table) if known.num_rows and table.num_rows else ():
-            chosen = np.flatnonzero(shared.has(found.least[found.first]))
+            chosen = np.flatnonzero(shared.has(found.least))
             found_all += about_stretches(found, chosen)
         return questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits)
 
@@ -191,7 +193,7 @@ def remove_repeated_substrings(
         every = np.arange(len(found.first))
         own = found.owner[found.first]
         owner = earliest.look_up(found.stretches(every), own)
-        return every[owner < own], every[member(found.least[found.first], earliest.mixed) & (owner == own)]
+        return every[owner < own], every[member(found.least, earliest.mixed) & (owner == own)]
 
     def single(table: pa.Table, known: pa.Table) -> pa.Table:
         found_all = []

@@ -11,7 +11,10 @@ transpose. It is cut to blocks that can hold a link:
 * Documents that share such an n-gram meet in a block. There the product adds up
   overlaps, and pairs whose sizes alone rule a link out are not multiplied.
 
-A block returns only as many links as connect its linked documents.
+A block returns only as many links as connect its linked documents. Where very
+many documents share an n-gram, each is first compared with the same few, the
+pivots. Most are connected with one of them and so with each other; only the
+rest are then compared with all others.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ from recallflow.sources.tables import read_table
 NGRAM = 4
 PERCENT = 85
 BLOCK_ROWS = 512
+# A document takes one more row's room in a block for so many n-grams.
+ROW_SHINGLES = 4096
+PIVOTS = 8
 COLUMNS = 4096
 PER_BLOCK = 16
 LOWER = np.arange(256, dtype=np.uint8)
@@ -133,21 +139,29 @@ def linked(sizes: np.ndarray, keys: np.ndarray, owners: np.ndarray, percent: int
 
 
 def _links(percent: int):
+    """Each row of a tile with the first row that links lead to, and the pivots that they lead to."""
+
     def run(table: pa.Table) -> pa.Table:
         names = ["hub", "i", "j"]
         table = table.sort_by([(c, "ascending") for c in [*names, "n_shingles", "rep"]])
         tile = np.stack([table[c].to_numpy() for c in names])
         starts = np.flatnonzero(np.append(True, (tile[:, 1:] != tile[:, :-1]).any(0)))
         reps, sizes = table["rep"].to_numpy(), table["n_shingles"].to_numpy()
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        pivot, group = table["pivot"].to_numpy(), reps.copy()
+        near, counts = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
         for first, last in zip(starts, np.append(starts[1:], table.num_rows), strict=True):
             keys = np.concatenate([np.frombuffer(x.as_buffer(), "<u8") for x in table["shingles"][first:last]])
             size, rep = sizes[first:last], reps[first:last]
             label = linked(size, keys, np.repeat(np.arange(last - first), size), percent)
-            moved = label != np.arange(last - first)
-            a.append(rep[moved])
-            b.append(rep[label[moved]])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+            group[first:last] = rep[label]
+            pivots = np.flatnonzero(pivot[first:last])
+            reached = label[:, None] == label[pivots]
+            near.append(rep[pivots[np.nonzero(reached)[1]]])
+            counts.append(reached.sum(1))
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), pa.array(np.concatenate(near)))
+        out = pa.table([table["hub"], pa.array(reps), pa.array(group), lists], ["hub", "a", "b", "near"])
+        # Without pivots only the links count.
+        return out.filter(pa.array((reps != group) | (np.concatenate(counts)[1:] > 0) | table["large"].to_numpy()))
 
     return run
 
@@ -212,23 +226,66 @@ def similar_groups(
     rows = described.where("shingles is not null").join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", *same])
     rows = rows.withColumnRenamed("doc_id", "rep")
     # Every document that holds a rare n-gram meets the others in the block of the smallest one, its hub.
-    held = rows.select("rep", F.explode("rare").alias("gram"))
+    held = rows.select("rep", "n_shingles", F.explode("rare").alias("gram"))
     hubs = held.groupBy("gram").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    meets = held.join(hubs, "gram").select("rep", "hub").distinct().checkpoint()
-    return _grouped(described, reps, _tiles(meets, rows).groupBy("bundle").applyInArrow(_links(percent), "a long, b long"))
-
-
-def _tiles(meets: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of every block: small hubs bundled, large ones cut into pairs of blocks."""
-    bundles = parts_for(meets, F.lit(1), 4 * BLOCK_ROWS)
-    members = meets.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("cuts"))
-    tiles = meets.join(members, "hub").withColumn("own", F.pmod(F.xxhash64("rep"), F.col("cuts")))
-    tiles = tiles.withColumn("other", F.explode(F.expr("sequence(if(cuts > 1, 0, -1), cuts - 1)")))
-    tiles = tiles.where("if(cuts > 1, own <> other, other = 0)").select(
-        "rep", "hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "cuts"
-    )
-    bundle = F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("hub"), F.lit(bundles))).otherwise(F.xxhash64("hub", "i", "j"))
-    return tiles.withColumn("bundle", bundle).join(rows.select("rep", "n_shingles", "shingles"), "rep").drop("cuts")
+    room = (1 + F.col("n_shingles") / ROW_SHINGLES).alias("room")
+    meets = held.join(hubs, "gram").groupBy("rep", "hub").agg(F.max(room).alias("room")).checkpoint()
+
+    first = _multiplied(_first_tiles(meets), rows, percent).checkpoint()
+    links = first.select("a", "b")
+    apart = _apart(meets, first).checkpoint()
+    if not apart.where("not near").isEmpty():
+        tiles = _tiles_apart(apart).checkpoint()
+        again = described.where("shingles is not null").withColumnRenamed("doc_id", "rep")
+        again = again.join(tiles.select("rep").distinct(), "rep", "left_semi").dropDuplicates(["rep", *same])
+        links = links.unionByName(_multiplied(tiles, again, percent).select("a", "b"))
+    return _grouped(described, reps, links)
+
+
+def _multiplied(tiles: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    whole = tiles.join(rows.select("rep", "n_shingles", "shingles"), "rep")
+    return whole.groupBy("bundle").applyInArrow(_links(percent), "hub long, a long, b long, near array<long>")
+
+
+def _first_tiles(meets: DataFrame) -> DataFrame:
+    """Small hubs whole, several in a bundle; large ones cut into blocks that all hold the same few documents, the pivots.
+
+    Near copies of one text so find their group in a single pass, however many they are.
+    """
+    bundles = parts_for(meets, F.col("room"), 4 * BLOCK_ROWS)
+    # Pivots are drawn by hash, so a group that fills much of the hub very likely has one.
+    pivots = F.array_distinct(F.array(*[F.min_by("rep", F.xxhash64("rep", F.lit(k))) for k in range(PIVOTS)]))
+    members = meets.groupBy("hub").agg(F.ceil(F.sum("room") / (2 * BLOCK_ROWS)).alias("cuts"), pivots.alias("pivots"))
+    tiles = meets.join(members, "hub").withColumn("large", F.col("cuts") > 1)
+    tiles = tiles.withColumn("pivot", F.expr("large and array_contains(pivots, rep)"))
+    own = F.pmod(F.xxhash64("rep"), F.col("cuts"))
+    tiles = tiles.withColumn("i", F.explode(F.when(F.col("pivot"), F.expr("sequence(0, cuts - 1)")).otherwise(F.array(own))))
+    bundle = F.when(F.col("large"), F.xxhash64("hub", "i")).otherwise(F.pmod(F.xxhash64("hub"), F.lit(bundles)))
+    return tiles.select("rep", "hub", "i", F.col("i").alias("j"), "large", "pivot", bundle.alias("bundle"))
+
+
+def _apart(meets: DataFrame, first: DataFrame) -> DataFrame:
+    """The members of large hubs, and whether links connect them with the pivot that most members are connected with."""
+    reached = first.select("hub", F.explode("near").alias("pivot")).groupBy("hub", "pivot").count()
+    best = reached.groupBy("hub").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+    near = first.join(best, "hub").groupBy("hub", F.col("a").alias("rep")).agg(F.max(F.expr("array_contains(near, pivot)")).alias("near"))
+    return meets.join(near, ["hub", "rep"])
+
+
+def _tiles_apart(members: DataFrame) -> DataFrame:
+    """Pairs of blocks in which the documents not connected with the pivot meet each other and all the rest.
+
+    Those connected with it are one group already and need no comparison among themselves.
+    """
+    cuts = [F.ceil(F.sum(F.when(c, F.col("room"))) / BLOCK_ROWS).alias(n) for c, n in ((~F.col("near"), "apart"), (F.col("near"), "rest"))]
+    tiles = members.join(members.groupBy("hub").agg(*cuts).where("apart > 0"), "hub")
+    place = F.xxhash64("rep")
+    own = F.when(F.col("near"), F.col("apart") + F.pmod(place, F.col("rest"))).otherwise(F.pmod(place, F.col("apart")))
+    tiles = tiles.withColumn("own", own)
+    tiles = tiles.withColumn("other", F.explode(F.expr("sequence(0, if(near, apart, apart + rest) - 1)"))).where("own <> other")
+    i, j = F.least("own", "other"), F.greatest("own", "other")
+    no = [F.lit(False).alias(c) for c in ("large", "pivot")]
+    return tiles.select("rep", "hub", i.alias("i"), j.alias("j"), *no, F.xxhash64("hub", i, j).alias("bundle"))
 
 
 def _grouped(described: DataFrame, reps: DataFrame, links: DataFrame) -> DataFrame:
