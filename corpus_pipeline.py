@@ -18,8 +18,8 @@ SIMILAR_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognisable language; texts without any letter go."""
-    return drop_unidentified(docs, train(docs.where(~held_out("doc_id"))))
+    """Documents in a language that labelled ones are written in; those without a label get the predicted one."""
+    return drop_unidentified(docs, train(docs.where(~held_out("doc_id"))), label="lang")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
