@@ -24,8 +24,8 @@ def previous_in_group(
     ``window(lag)`` over the group would put a very large group on one task.
     Here the rows are range-partitioned on (keys, order), so a large group is
     cut into consecutive pieces on several tasks; ``lag`` runs inside each
-    piece, and the first row of a piece takes the last row of the previous
-    piece of the same group from a table with one row per piece. The range
+    piece, and a group's first row in a piece takes the last row of the
+    piece before, if that is of the same group, from a table with one row per piece. The range
     assignment is checkpointed so every branch sees the same pieces.
     """
     shared_root(df.sparkSession)
@@ -40,20 +40,14 @@ def previous_in_group(
         *[F.lag(c).over(inside).alias(f"_lag_{c}") for c in fields],
         (F.row_number().over(inside) == 1).alias("_first"),
     )
-    lasts = ranged.groupBy("_piece", *keys).agg(F.max_by(F.struct(*fields), F.col(order)).alias("_last"))
-    across = Window.partitionBy(*keys).orderBy("_piece")
-    before = lasts.select(
-        F.col("_piece").alias("_b_piece"),
-        *[F.col(k).alias(f"_b_{k}") for k in keys],
-        F.lag("_last").over(across).alias("_before"),
-    )
-    condition = reduce(
-        lambda a, b: a & b,
-        [F.col("_piece") == F.col("_b_piece")] + [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys],
-    )
-    joined = local.join(before, condition, "left")
+    # Pieces follow each other in the order of (keys, order), so only a piece's last row can precede one of the next piece.
+    row = F.struct(*[F.col(c).alias(f"_b_{c}") for c in dict.fromkeys([*keys, *fields])])
+    lasts = ranged.groupBy("_piece").agg(F.max_by(row, F.struct(*keys, order)).alias("_last"))
+    before = lasts.select("_piece", F.lag("_last").over(Window.orderBy("_piece")).alias("_before"))
+    joined = local.join(F.broadcast(before), "_piece")
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_before._b_{k}")) for k in keys])
     prev = [
-        F.when(F.col("_first"), F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
+        F.when(~F.col("_first"), F.col(f"_lag_{c}")).when(same, F.col(f"_before._b_{c}")).alias(f"prev_{c}")
         for c in fields
     ]
     return joined.select(*df.columns, *prev)
