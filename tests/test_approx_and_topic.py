@@ -79,7 +79,10 @@ def test_backfill_resumes_after_finished_chunks(spark, sf0001):
     assert producer.backfill(spark, traces, topic, state, chunk_rows=1000) == 0
     sent = Counter((r.key, r.value) for r in producer.topic_text(spark, topic).collect())
     assert sent == Counter((r.key, r.value) for r in encode_messages(traces).collect())
-    sizes = spark.read.parquet(state.numbered).groupBy("chunk").count().collect()
-    assert max(r["count"] for r in sizes) <= 1000
+    # Each chunk is one file of the topic, and offsets follow the order of the traces.
+    stored = spark.read.parquet(topic.folder).withColumn("file", F.input_file_name())
+    assert max(r["count"] for r in stored.groupBy("file").count().collect()) <= 1000
+    keys = [int(r["key"]) for r in stored.orderBy("offset").select(F.col("key").cast("string")).collect()]
+    assert keys == sorted(keys) and stored.select("offset").distinct().count() == total
     with pytest.raises(ValueError):
         producer.backfill(spark, traces, topic, state, chunk_rows=20000)
