@@ -4,60 +4,22 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
+from decimal import Decimal
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 TABLES = ("practice_traces", "trace_messages", "object_listing", "review_requests")
 
 
-def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
+def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
-
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, (list, tuple, np.ndarray)):
-        seq = value.tolist() if isinstance(value, np.ndarray) else value
-        return tuple(_norm(v) for v in seq)
-    if isinstance(value, np.generic):
-        value = value.item()
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return value
-    if hasattr(value, "isoformat"):
-        ts = pd.Timestamp(value)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.isoformat()
-    if value is pd.NaT:
-        return None
-    return value
-
-
-def _missing_to_none(v):
-    if isinstance(v, (list, tuple, dict, np.ndarray)):
-        return v
-    return None if pd.isna(v) else v
-
-
-def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(_missing_to_none(v)) for v in rec))
-    def key(r):
-        return tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in r)
-
-    return sorted(out, key=key)
+    return con
 
 
 def _flat(row):
@@ -68,21 +30,38 @@ def _flat(row):
             yield v
 
 
-def spark_frame(df) -> pd.DataFrame:
-    rows = df.collect()
-    return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
+def _sorted_rows(rows: list[tuple]) -> list[tuple]:
+    def key(row):
+        return tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in row)
+
+    return sorted((tuple(_plain(v) for v in row) for row in rows), key=key)
+
+
+def _plain(value):
+    """Both engines' values in one form; null and NaN stay different."""
+    if isinstance(value, (list, tuple)):
+        return tuple(_plain(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(_plain(v) for v in value.values())
+    if isinstance(value, Decimal):
+        return int(value) if value == value.to_integral_value() else float(value)
+    if isinstance(value, datetime) and value.tzinfo is not None:
+        return value.astimezone(timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def _equal(u, v, rel: float) -> bool:
+    if isinstance(u, float) and isinstance(v, float):
+        return math.isclose(u, v, rel_tol=rel, abs_tol=1e-12) or (math.isnan(u) and math.isnan(v))
+    return u == v
 
 
 def assert_same(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> None:
-    expected = duckdb_frame(data_dir, sql)
-    actual = spark_frame(spark_df)
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+    table = _connect(data_dir).execute(sql).to_arrow_table()
+    assert spark_df.columns == table.column_names, (spark_df.columns, table.column_names)
+    actual = _sorted_rows([tuple(r) for r in spark_df.collect()])
+    expected = _sorted_rows([*zip(*(c.to_pylist() for c in table.columns), strict=True)])
     assert len(actual) == len(expected), (len(actual), len(expected))
-    a = _rows(actual, list(actual.columns))
-    e = _rows(expected, list(expected.columns))
-    for x, y in zip(a, e):
-        for u, v in zip(_flat(x), _flat(y)):
-            if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
-            else:
-                assert u == v, (x, y)
+    for x, y in zip(actual, expected, strict=True):
+        assert len([*_flat(x)]) == len([*_flat(y)]), (x, y)
+        assert all(_equal(u, v, rel) for u, v in zip(_flat(x), _flat(y), strict=True)), (x, y)
