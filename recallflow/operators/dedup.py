@@ -16,10 +16,12 @@ def first_delivery(traces: DataFrame) -> DataFrame:
 
     Redelivered copies normally agree on every column but batch_stamp; when
     they do not, the first delivery is the canonical trace. The shuffle is
-    keyed by row_id alone, which spreads evenly whatever the learner.
+    keyed by row_id alone, which spreads evenly whatever the learner. It comes
+    before any sort: few rows are copies, so sorting whole file splits first
+    would take much memory and leave out next to nothing.
     """
     w = Window.partitionBy("row_id").orderBy(F.col("batch_stamp").asc_nulls_last())
-    return traces.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    return traces.repartition("row_id").withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
 def distinct_traces(traces: DataFrame, columns: list[str] | None = None) -> DataFrame:
