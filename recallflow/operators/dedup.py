@@ -9,6 +9,7 @@ from recallflow.schema import LEARNER_HISTORY_SCHEMA
 
 # Columns of a chosen trace: the learner history columns without batch_stamp.
 PAIR_TRACE_COLUMNS = [f.name for f in LEARNER_HISTORY_SCHEMA.fields if f.name != "batch_stamp"]
+PIECES_OF_PAIR = 16
 
 
 def first_delivery(traces: DataFrame) -> DataFrame:
@@ -33,6 +34,15 @@ def distinct_traces(traces: DataFrame, columns: list[str] | None = None) -> Data
     return first_delivery(traces.select(*needed)).select(*cols)
 
 
+def deal_pairs(traces: DataFrame) -> DataFrame:
+    """Rows dealt out by learner and word, a pair's rows to several tasks.
+
+    Each task then sorts a small share of the table instead of a whole file
+    split, and a pair with very many traces overloads none.
+    """
+    return traces.repartition("user_id", "lexeme_id", F.pmod("row_id", F.lit(PIECES_OF_PAIR)))
+
+
 def _pick_per_pair(traces: DataFrame, newest: bool, require_keys: bool) -> DataFrame:
     source = traces
     if require_keys:
@@ -40,11 +50,11 @@ def _pick_per_pair(traces: DataFrame, newest: bool, require_keys: bool) -> DataF
     order = F.col("row_id").desc() if newest else F.col("row_id").asc()
     # Copies of one trace are ordered by delivery, so the pick is deterministic
     # even when a redelivered copy differs. row_number() = 1 lets Spark insert a partial WindowGroupLimit before the
-    # shuffle: each map task keeps only its best row per pair, so a pair with
+    # last shuffle: each task keeps only its best row per pair, so a pair with
     # very many traces never reaches one reducer in full.
     w = Window.partitionBy("user_id", "lexeme_id").orderBy(order, F.col("batch_stamp").asc_nulls_last())
     return (
-        source.select(*PAIR_TRACE_COLUMNS, "batch_stamp")
+        deal_pairs(source.select(*PAIR_TRACE_COLUMNS, "batch_stamp"))
         .withColumn("_n", F.row_number().over(w))
         .where(F.col("_n") == 1)
         .drop("_n", "batch_stamp")
