@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from recallflow.catalog import storage, traces
+from recallflow.plans import merge
+from recallflow.sources.tables import read_traces
 
 
 def _plan(df) -> str:
@@ -66,3 +68,8 @@ def test_rows_are_dealt_out_before_they_are_sorted_or_counted(spark, sf0001, nam
     below_first_exchange = _plan(getattr(traces, name)(spark, sf0001)).rsplit("Exchange ", 1)[1]
     assert "Scan parquet" in below_first_exchange
     assert "Sort" not in below_first_exchange and "Aggregate" not in below_first_exchange
+
+
+def test_state_merge_deals_rows_out_before_it_sorts(spark, sf0001):
+    below_first_exchange = _plan(merge.LATEST_TRACES.start(read_traces(spark, sf0001))).rsplit("Exchange ", 1)[1]
+    assert "Scan parquet" in below_first_exchange and "Sort" not in below_first_exchange
