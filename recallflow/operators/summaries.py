@@ -71,7 +71,10 @@ def late_arrivals(traces: DataFrame, max_delay_seconds: int = SECONDS_PER_DAY) -
 
 
 def batch_summary(traces: DataFrame) -> DataFrame:
-    return traces.groupBy("batch_stamp").agg(
+    # Nearly every row is distinct, so rows are dealt out before they are counted:
+    # a task then keeps a small share of them in memory, not a whole file split.
+    dealt = traces.select("batch_stamp", "row_id", "user_id", "timestamp").repartition("batch_stamp", F.pmod("row_id", F.lit(16)))
+    return dealt.groupBy("batch_stamp").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("row_id").alias("traces"),
         F.countDistinct("user_id").alias("learners"),

@@ -63,7 +63,7 @@ def test_top_ten_per_learner_is_limited_before_the_shuffle(spark, sf0001):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-@pytest.mark.parametrize("name", ["trace_dedup", "first_trace_per_word", "latest_trace_per_word"])
+@pytest.mark.parametrize("name", ["trace_dedup", "first_trace_per_word", "latest_trace_per_word", "batch_summary"])
 def test_rows_are_dealt_out_before_they_are_sorted_or_counted(spark, sf0001, name):
     below_first_exchange = _plan(getattr(traces, name)(spark, sf0001)).rsplit("Exchange ", 1)[1]
     assert "Scan parquet" in below_first_exchange
