@@ -86,3 +86,18 @@ def test_backfill_resumes_after_finished_chunks(spark, sf0001):
     assert keys == sorted(keys) and stored.select("offset").distinct().count() == total
     with pytest.raises(ValueError):
         producer.backfill(spark, traces, topic, state, chunk_rows=20000)
+
+
+def test_backfill_opens_only_the_files_of_a_chunk(spark, sf0001, monkeypatch):
+    work, opened = fresh_folder(spark, "backfill"), []
+    publish = producer.publish
+
+    def watched(messages, *rest):
+        opened.append(len(messages.inputFiles()))
+        publish(messages, *rest)
+
+    monkeypatch.setattr(producer, "publish", watched)
+    state = producer.Backfill(f"{work}/state")
+    producer.backfill(spark, read_traces(spark, sf0001), Topic(folder=f"{work}/topic"), state, chunk_rows=1000)
+    stored = len(spark.read.parquet(state.numbered).inputFiles())
+    assert stored > 4 and opened[0] < stored and sum(opened) < stored + len(opened)
