@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from recallflow.operators.ordinal import number_globally
 from recallflow.schema import LEARNER_HISTORY_SCHEMA, RAW_TRACE_SCHEMA, TRACE_FIELDS
-from recallflow.session import fresh_folder
-from recallflow.sources import raw
+from recallflow.session import fresh_folder, list_names
+from recallflow.sources import files, raw
 from recallflow.sources.files import read_staged_csv, read_trace_csv, write_csv
 from recallflow.sources.warehouse import append_table, replace_batches, scan_table
 
@@ -151,3 +151,12 @@ def test_range_pieces_grow_with_the_table(spark):
     assert range_pieces(df, rows_per_piece=10) == max(least, 100)
     assert range_pieces(df.limit(0)) == least
     assert number_globally(df, "v").where("ordinal <> v").isEmpty()
+
+
+def test_staged_files_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    folder = f"{fresh_folder(spark, 'staged')}/rows.csv"
+    files.write_csv(spark.range(25).coalesce(1), folder)
+    assert len(list_names(spark, f"{folder}/part-*.csv")) == 3
+    back = files.read_staged_csv(spark, folder, spark.range(0).schema)
+    assert sorted(r.id for r in back.collect()) == list(range(25))
