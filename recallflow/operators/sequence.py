@@ -43,8 +43,10 @@ def previous_in_group(
     # Pieces follow each other in the order of (keys, order), so only a piece's last row can precede one of the next piece.
     row = F.struct(*[F.col(c).alias(f"_b_{c}") for c in dict.fromkeys([*keys, *fields])])
     lasts = ranged.groupBy("_piece").agg(F.max_by(row, F.struct(*keys, order)).alias("_last"))
-    before = lasts.select("_piece", F.lag("_last").over(Window.orderBy("_piece")).alias("_before"))
-    joined = local.join(F.broadcast(before), "_piece")
+    earlier = lasts.select(F.col("_piece").alias("_earlier"), "_last")
+    before = lasts.select("_piece").join(F.broadcast(earlier), F.col("_earlier") < F.col("_piece"))
+    before = before.groupBy("_piece").agg(F.max_by("_last", "_earlier").alias("_before"))
+    joined = local.join(F.broadcast(before), "_piece", "left")
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_before._b_{k}")) for k in keys])
     prev = [
         F.when(~F.col("_first"), F.col(f"_lag_{c}")).when(same, F.col(f"_before._b_{c}")).alias(f"prev_{c}")
