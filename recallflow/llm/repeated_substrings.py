@@ -70,9 +70,14 @@ class Windows:
         fresh[1:] = (least[1:] != least[:-1]) | (self.row[1:] != self.row[:-1])
         self.first = np.flatnonzero(fresh)
         # Each stretch's representative. The smallest fingerprints are all low; mixed again, they fill all parts evenly.
-        self.least = mixed(least[self.first])
+        self.representatives = mixed(least[self.first])
         self.last = np.append(self.first[1:], len(self.at)) - 1
 
+    @property
+    def least(self) -> np.ndarray:
+        """Each window's representative, that of its stretch."""
+        return np.repeat(self.representatives, self.last - self.first + 1)
+
     def stretches(self, chosen: np.ndarray) -> np.ndarray:
         return self.sums.stretches(self.at[self.first[chosen]], self.at[self.last[chosen]] + self.length)
 
@@ -101,7 +106,7 @@ def two_least(ranks: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 def about_stretches(found: Windows, chosen: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """What to ask about stretches: which documents have the same one, and which stretches have the same representative."""
     first, ranks = found.first[chosen], found.stretches(chosen)
-    return [(WHOLE, ranks, found.owner[first]), (MIXED, found.least[chosen], ranks.view(np.int64))]
+    return [(WHOLE, ranks, found.owner[first]), (MIXED, found.representatives[chosen], ranks.view(np.int64))]
 
 
 def questions(block: int, found: list[tuple[int, np.ndarray, np.ndarray]], bits: int) -> pa.Table:
@@ -174,7 +179,7 @@ def remove_repeated_substrings(
 
     def half(table: pa.Table) -> Iterator[np.ndarray]:
         for *_, found in windows(table):
-            ranks, owners = found.least, found.owner[found.first]
+            ranks, owners = found.representatives, found.owner[found.first]
             order = np.lexsort((owners, ranks))
             ranks, owners = ranks[order], owners[order]
             fresh = np.append(True, (ranks[1:] != ranks[:-1]) | (owners[1:] != owners[:-1]))[: len(ranks)]
@@ -184,7 +189,7 @@ def remove_repeated_substrings(
         found_all = []
         shared = Shared(known, bits, 4)
         for *_, found in windows(table) if known.num_rows and table.num_rows else ():
-            chosen = np.flatnonzero(shared.has(found.least))
+            chosen = np.flatnonzero(shared.has(found.representatives))
             found_all += about_stretches(found, chosen)
         return questions(table["block"][0].as_py() if table.num_rows else 0, found_all, bits)
 
@@ -193,7 +198,7 @@ def remove_repeated_substrings(
         every = np.arange(len(found.first))
         own = found.owner[found.first]
         owner = earliest.look_up(found.stretches(every), own)
-        return every[owner < own], every[member(found.least, earliest.mixed) & (owner == own)]
+        return every[owner < own], every[member(found.representatives, earliest.mixed) & (owner == own)]
 
     def single(table: pa.Table, known: pa.Table) -> pa.Table:
         found_all = []
