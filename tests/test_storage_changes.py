@@ -9,8 +9,8 @@ import pytest
 from recallflow.catalog import storage
 from recallflow.plans import elt, erase, load, quality
 from recallflow.schema import RAW_TRACE_SCHEMA
-from recallflow.session import fresh_folder
-from recallflow.sources import days, rewrite
+from recallflow.session import fresh_folder, list_names
+from recallflow.sources import days, rewrite, runs
 from recallflow.sources.raw import read_batches, write_batches
 from recallflow.sources.tables import read_traces
 
@@ -155,12 +155,43 @@ def test_text_with_line_breaks_reaches_the_warehouse(spark):
         assert {(r[0], r[1]) for r in history} == set(enumerate(texts))
 
 
+def test_batches_of_a_run_share_their_files(spark):
+    traces = made_up(spark, [(i, "u", f"20240101_{i:06d}") for i in range(60)])
+    _, layout, warehouse = stores(spark, traces.coalesce(1))
+    for folder in [layout.folder(o) for o in elt.OUTPUTS] + [f"{warehouse}/{r.table}" for r in load.ROUTES]:
+        assert len(list_names(spark, f"{folder}/*/part-*")) < 20
+        assert runs.stored_batches(spark, folder).count() == 60
+
+
+def test_run_that_stops_halfway_is_not_read(spark, monkeypatch):
+    table = f"{fresh_folder(spark, 'runs')}/table"
+    rows = made_up(spark, [(1, "a", "b1"), (2, "b", "b2")])
+    runs.write_run(rows, table)
+    with monkeypatch.context() as patched:
+        patched.setattr("pyspark.sql.classic.dataframe.DataFrame.coalesce", stop)
+        with pytest.raises(Stopped):
+            runs.write_run(made_up(spark, [(3, "a", "b1")]), table)
+    assert contents(runs.read_runs(spark, table)) == contents(rows)
+    again = made_up(spark, [(3, "a", "b1")])
+    runs.write_run(again, table)
+    assert contents(runs.read_runs(spark, table)) == contents(again.unionByName(rows.where("row_id = 2")))
+    assert contents(runs.read_runs(spark, table, batches=["b1"])) == contents(again)
+
+
+def test_many_batches_are_chosen_like_few(spark, monkeypatch):
+    rows = made_up(spark, [(i, "u", f"b{i}") for i in range(9)])
+    few = contents(runs.of_batches(rows, ["b2", "b5", "b7"]))
+    monkeypatch.setattr(runs, "MOST_NAMED", 1)
+    assert contents(runs.of_batches(rows, ["b2", "b5", "b7"])) == few and len(few) == 3
+
+
 def test_one_bad_batch_keeps_no_other_out(spark):
     traces = made_up(spark, [(i, "u", f"2024010{i}_000000") for i in range(1, 6)])
     work = fresh_folder(spark, "load")
     layout = elt.StagedLayout(f"{work}/staged", "parquet")
     elt.refresh_new_batches(spark, traces, layout)
-    spark.range(3).selectExpr("'no number' as row_id").write.mode("overwrite").parquet(f"{layout.folder('app_data')}/batch_stamp=20240103_000000")
+    bad = spark.range(3).selectExpr("'no number' as row_id", "'20240103_000000' as batch_stamp")
+    runs.write_run(bad, layout.folder("app_data"), layout.fmt)
     report = load.load_warehouse(spark, layout, f"{work}/warehouse").collect()
     failed = [(r.route, r.batch_stamp) for r in report if r.status == "failed"]
     assert failed == [("database", "20240103_000000")]
