@@ -1,7 +1,7 @@
 """Trace validation: valid rows to a clean table, broken ones to quarantine.
 
-Both tables are stored per batch with dynamic partition overwrite, so
-validating a batch again replaces its rows.
+Both tables are stored by day, so that folders don't multiply with the batches.
+Validating a batch again replaces its rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from recallflow.operators.summaries import trace_validation
 from recallflow.schema import RAW_TRACE_SCHEMA
 from recallflow.session import list_names
-from recallflow.sources.raw import empty_batches, read_batches, write_batches
+from recallflow.sources.raw import read_batches, write_batches
+from recallflow.sources.rewrite import finish_rewrite, replace_partitions
 
 
 def split_valid(traces: DataFrame, clean: str, quarantine: str) -> None:
@@ -27,17 +28,25 @@ def split_valid(traces: DataFrame, clean: str, quarantine: str) -> None:
     try:
         valid = flagged.where(F.col("valid")).select(*RAW_TRACE_SCHEMA.fieldNames())
         broken = flagged.where(~F.col("valid")).select(*RAW_TRACE_SCHEMA.fieldNames(), "reason")
-        checked = _stamps(flagged)
+        checked = flagged.select("batch_stamp").distinct()
         for rows, table in ((valid, clean), (broken, quarantine)):
-            known = {name.split("=", 1)[1] for name in list_names(traces.sparkSession, f"{table}/batch_stamp=*")}
-            write_batches(rows, table)
-            empty_batches(rows, table, (known & checked) - _stamps(rows))
+            _store(rows, table, checked)
     finally:
         flagged.unpersist()
 
 
-def _stamps(rows: DataFrame) -> set[str]:
-    return {r[0] for r in rows.select("batch_stamp").distinct().collect()}
+def _store(rows: DataFrame, table: str, checked: DataFrame) -> None:
+    """Let the table hold exactly ``rows`` of the checked batches; other batches of their days stay."""
+    spark, day = rows.sparkSession, F.substring("batch_stamp", 1, 8)
+    finish_rewrite(spark, table)
+    known = {name.split("=", 1)[1] for name in list_names(spark, f"{table}/day=*")}
+    stored = sorted(known & {r[0] for r in checked.select(day).distinct().collect()})
+    if not stored:
+        write_batches(rows.withColumn("day", day), table, "day")
+        return
+    earlier = spark.read.schema(rows.schema).parquet(*[f"{table}/day={d}" for d in stored])
+    kept = earlier.join(checked, "batch_stamp", "left_anti")
+    replace_partitions(rows.unionByName(kept).withColumn("day", day), table, "day", stored)
 
 
 def read_verdicts(spark: SparkSession, clean: str, quarantine: str) -> DataFrame:

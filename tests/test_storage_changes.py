@@ -206,3 +206,13 @@ def test_validated_tables_hold_only_traces(spark):
     assert stored(clean) == [1, 3] and stored(quarantine) == [2]
     quality.split_valid(made_up(spark, [(2, "u", "b2"), (3, "u", "b2")]), clean, quarantine)
     assert stored(clean) == [1, 2, 3] and stored(quarantine) == []
+
+
+def test_validated_tables_are_stored_by_day(spark):
+    work = fresh_folder(spark, "validation")
+    tables = f"{work}/clean", f"{work}/quarantine"
+    quality.split_valid(made_up(spark, [(i, "u" if i % 2 else None, f"20240101_{i:06d}") for i in range(20)]), *tables)
+    quality.split_valid(made_up(spark, [(2, "u", "20240101_000002")]), *tables)
+    assert [list_names(spark, f"{table}/*=*") for table in tables] == [["day=20240101"]] * 2
+    verdicts = {r.row_id: r.valid for r in quality.read_verdicts(spark, *tables).collect()}
+    assert verdicts == {i: i % 2 == 1 or i == 2 for i in range(20)}
