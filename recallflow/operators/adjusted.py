@@ -4,7 +4,8 @@ Recall is explained by an effect of the learner plus an effect of the word:
 ``recall = mean + learner + word``, fitted by ridge regression. The learners'
 effects follow directly from the words' ones, so only the words' remain to be
 found, by conjugate gradients. One step multiplies their system by a vector:
-two joins of the learner-word counts with a column of numbers.
+two joins of the learner-word counts with a column of numbers. The words'
+numbers go to every task, so that the first join leaves the counts in place.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 PRECISION = 1e-4
 FINEST = 1e-12
 MOST_STEPS = 200
+# Up to so many words, every task gets the whole column of their numbers.
+MOST_SENT_WORDS = 1_000_000
 
 
 def adjusted_word_difficulty(traces: DataFrame, ridge: float = 1.0, precision: float = PRECISION) -> DataFrame:
@@ -56,10 +59,11 @@ def adjusted_word_difficulty(traces: DataFrame, ridge: float = 1.0, precision: f
     )
     state = shared.withColumns({"effect": F.lit(0.0), "step": F.col("residual") / F.col("scale")}).checkpoint()
 
+    sent = F.broadcast if state.count() <= MOST_SENT_WORDS else lambda words: words
     dot = lambda a, b: F.sum(F.col(a) * F.col(b))
     scaled = lambda a, b: F.sum(F.col(a) * F.col(b) / F.col("scale"))
     for number in range(MOST_STEPS):
-        led = pairs.join(state.select("lexeme_id", "step"), "lexeme_id").groupBy("user_id")
+        led = pairs.join(sent(state.select("lexeme_id", "step")), "lexeme_id").groupBy("user_id")
         led = led.agg(dot("n", "step").alias("led"), (F.sum("n") + ridge).alias("weight"))
         passed = pairs.join(led, "user_id").groupBy("lexeme_id").agg(F.sum(F.col("n") * F.col("led") / F.col("weight")).alias("passed"))
         image = (F.col("traces") + ridge) * F.col("step") - F.col("passed")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from recallflow.catalog import storage, traces
+from recallflow.operators.adjusted import adjusted_word_difficulty
 from recallflow.plans import merge
 from recallflow.sources.tables import read_traces
 
@@ -73,3 +74,22 @@ def test_rows_are_dealt_out_before_they_are_sorted_or_counted(spark, sf0001, nam
 def test_state_merge_deals_rows_out_before_it_sorts(spark, sf0001):
     below_first_exchange = _plan(merge.LATEST_TRACES.start(read_traces(spark, sf0001))).rsplit("Exchange ", 1)[1]
     assert "Scan parquet" in below_first_exchange and "Sort" not in below_first_exchange
+
+
+def test_steps_join_words_without_moving_learner_word_counts(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("id AS row_id", "'b' AS batch_stamp", "concat('u', id % 17) AS user_id", "concat('w', id % 23) AS lexeme_id", "id % 4 / 4.0D AS p_recall")
+    plans, store = [], type(rows).checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(rows), "checkpoint", noted)
+    # As for a table too large to be sent along by its estimated size.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert adjusted_word_difficulty(rows).count() == 23
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) > 2 and all("BroadcastHashJoin [lexeme_id" in p for p in plans[2:])
