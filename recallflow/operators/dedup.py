@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallflow.operators.ordinal import range_pieces
 from recallflow.schema import LEARNER_HISTORY_SCHEMA
 
 # Columns of a chosen trace: the learner history columns without batch_stamp.
 PAIR_TRACE_COLUMNS = [f.name for f in LEARNER_HISTORY_SCHEMA.fields if f.name != "batch_stamp"]
 PIECES_OF_PAIR = 16
+# A task sorts its rows in memory, so a larger table is dealt to more tasks, not to fuller ones.
+ROWS_PER_TASK = 1_000_000
+
+
+def _deal(rows: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """Rows dealt out by the keys; as many parts as a small table has by default may be joined again at run time."""
+    default = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(*keys) if parts <= default else rows.repartition(parts, *keys)
 
 
 def first_delivery(traces: DataFrame) -> DataFrame:
@@ -22,7 +31,8 @@ def first_delivery(traces: DataFrame) -> DataFrame:
     would take much memory and leave out next to nothing.
     """
     w = Window.partitionBy("row_id").orderBy(F.col("batch_stamp").asc_nulls_last())
-    return traces.repartition("row_id").withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    dealt = _deal(traces, range_pieces(traces, ROWS_PER_TASK), "row_id")
+    return dealt.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
 def distinct_traces(traces: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -34,13 +44,19 @@ def distinct_traces(traces: DataFrame, columns: list[str] | None = None) -> Data
     return first_delivery(traces.select(*needed)).select(*cols)
 
 
-def deal_pairs(traces: DataFrame) -> DataFrame:
-    """Rows dealt out by learner and word, a pair's rows to several tasks.
+def first_of_pair(rows: DataFrame, *order: Column) -> DataFrame:
+    """The first row in the given order of each learner and word; a null learner or word counts as its own value.
 
-    Each task then sorts a small share of the table instead of a whole file
-    split, and a pair with very many traces overloads none.
+    A pair's rows first go to several tasks, each of which keeps its best one, so
+    a pair with very many traces overloads none.
     """
-    return traces.repartition("user_id", "lexeme_id", F.pmod("row_id", F.lit(PIECES_OF_PAIR)))
+    parts = range_pieces(rows, ROWS_PER_TASK)
+    pair = ["user_id", "lexeme_id"]
+    for keys in ([*pair, "_piece"], pair):
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        rows = rows.withColumn("_piece", F.pmod("row_id", F.lit(PIECES_OF_PAIR)))
+        rows = _deal(rows, parts, *keys).withColumn("_n", number).where("_n = 1").drop("_n", "_piece")
+    return rows
 
 
 def _pick_per_pair(traces: DataFrame, newest: bool, require_keys: bool) -> DataFrame:
@@ -49,16 +65,9 @@ def _pick_per_pair(traces: DataFrame, newest: bool, require_keys: bool) -> DataF
         source = source.where(F.col("user_id").isNotNull() & F.col("lexeme_id").isNotNull())
     order = F.col("row_id").desc() if newest else F.col("row_id").asc()
     # Copies of one trace are ordered by delivery, so the pick is deterministic
-    # even when a redelivered copy differs. row_number() = 1 lets Spark insert a partial WindowGroupLimit before the
-    # last shuffle: each task keeps only its best row per pair, so a pair with
-    # very many traces never reaches one reducer in full.
-    w = Window.partitionBy("user_id", "lexeme_id").orderBy(order, F.col("batch_stamp").asc_nulls_last())
-    return (
-        deal_pairs(source.select(*PAIR_TRACE_COLUMNS, "batch_stamp"))
-        .withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") == 1)
-        .drop("_n", "batch_stamp")
-    )
+    # even when a redelivered copy differs.
+    picked = first_of_pair(source.select(*PAIR_TRACE_COLUMNS, "batch_stamp"), order, F.col("batch_stamp").asc_nulls_last())
+    return picked.drop("batch_stamp")
 
 
 def first_trace_per_word(traces: DataFrame, require_keys: bool = False) -> DataFrame:

@@ -14,11 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recallflow.operators.dedup import PAIR_TRACE_COLUMNS, deal_pairs
+from recallflow.operators.dedup import PAIR_TRACE_COLUMNS, first_of_pair
 from recallflow.operators.difficulty import difficulty_state, finish_difficulty, merge_difficulty_states
 from recallflow.schema import LEARNER_HISTORY_SCHEMA
 from recallflow.session import list_names, path_exists
@@ -29,9 +29,7 @@ MOST_PARTS = 24
 
 def _latest_per_pair(traces: DataFrame) -> DataFrame:
     """Each learner's newest trace of each word; copies of one trace resolve to the earliest batch."""
-    w = Window.partitionBy("user_id", "lexeme_id").orderBy(F.col("row_id").desc(), F.col("batch_stamp").asc())
-    ranked = deal_pairs(traces.select(*PAIR_TRACE_COLUMNS, "batch_stamp")).withColumn("_n", F.row_number().over(w))
-    return ranked.where("_n = 1").drop("_n")
+    return first_of_pair(traces.select(*PAIR_TRACE_COLUMNS, "batch_stamp"), F.col("row_id").desc(), F.col("batch_stamp").asc())
 
 
 def _activity_per_pair(traces: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from recallflow.catalog import storage, traces
+from recallflow.operators import dedup
 from recallflow.operators.adjusted import adjusted_word_difficulty
 from recallflow.plans import merge
 from recallflow.sources.tables import read_traces
@@ -76,6 +77,15 @@ def test_state_merge_deals_rows_out_before_it_sorts(spark, sf0001):
     assert "Scan parquet" in below_first_exchange and "Sort" not in below_first_exchange
 
 
+@pytest.mark.parametrize("name", ["trace_dedup", "first_trace_per_word", "latest_trace_per_word"])
+def test_a_larger_table_is_dealt_to_more_tasks(spark, sf0001, monkeypatch, name):
+    before = getattr(traces, name)(spark, sf0001)
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
+    after = getattr(traces, name)(spark, sf0001)
+    assert after.rdd.getNumPartitions() >= read_traces(spark, sf0001).count() // 100 > before.rdd.getNumPartitions()
+    assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
+
+
 def test_steps_join_words_without_moving_learner_word_counts(spark, monkeypatch):
     rows = spark.range(300).selectExpr("id AS row_id", "'b' AS batch_stamp", "concat('u', id % 17) AS user_id", "concat('w', id % 23) AS lexeme_id", "id % 4 / 4.0D AS p_recall")
     plans, store = [], type(rows).checkpoint
