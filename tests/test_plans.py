@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from recallflow.catalog import storage, traces
-from recallflow.operators import dedup
+from recallflow.operators import dedup, dictionary
 from recallflow.operators.adjusted import adjusted_word_difficulty
 from recallflow.plans import merge
 from recallflow.sources.tables import read_traces
@@ -60,6 +60,23 @@ def test_small_dictionaries_are_broadcast(spark, sf0001):
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
 
 
+def test_traces_are_coded_where_they_are(spark, sf0001, monkeypatch):
+    from recallflow.catalog import model
+
+    # As for dictionaries whose estimated size is too large to be sent along.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = model.label_encode(spark, sf0001)
+        assert _plan(sent).count("BroadcastHashJoin") == 3
+        monkeypatch.setattr(dictionary, "MOST_SENT", 10)
+        moved = model.label_encode(spark, sf0001)
+        assert _plan(moved).count("BroadcastHashJoin") == 1
+        assert moved.exceptAll(sent).isEmpty() and sent.exceptAll(moved).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_top_ten_per_learner_is_limited_before_the_shuffle(spark, sf0001):
     plan = _plan(traces.weakest_words(spark, sf0001))
     assert plan.count("WindowGroupLimit") >= 2
